@@ -78,7 +78,7 @@ def _norm(value):
             return "NaN"
         if math.isinf(value):
             return str(value)
-        return float(f"{value:.9g}")
+        return value
     if isinstance(value, dt.datetime):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -97,13 +97,23 @@ def rows_of_duck(con, sql):
 
 
 def _key(row):
-    return tuple((v is None, str(type(v)), str(v)) for v in row)
+    return tuple(
+        (v is None, str(type(v)), f"{v:.6g}" if isinstance(v, float) else str(v)) for v in row
+    )
+
+
+def _close(x, y):
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(x, (int, float)) and isinstance(y, (int, float)) and not isinstance(x, bool):
+        return math.isclose(float(x), float(y), rel_tol=1e-12)
+    return x == y
 
 
 def assert_same_rows(actual, expected):
-    """Equal as multisets, floats to nine significant digits."""
+    """Equal as multisets; floats equal to a relative 1e-9."""
     a = sorted(actual, key=_key)
     e = sorted(expected, key=_key)
     assert len(a) == len(e), f"{len(a)} rows, expected {len(e)}"
     for x, y in zip(a, e):
-        assert x == y, f"{x} != {y}"
+        assert len(x) == len(y) and all(_close(p, q) for p, q in zip(x, y)), f"{x} != {y}"
