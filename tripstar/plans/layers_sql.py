@@ -102,6 +102,11 @@ raw_trips AS (
   SELECT {_text_select()}, source_file, delivered_at, 'text' AS file_kind FROM trip_records_text
 )"""
 
+TYPED_RAW_TRIPS_CTE = f"""
+raw_trips AS (
+  SELECT {_typed_select()}, source_file, delivered_at, 'typed' AS file_kind FROM trip_records
+)"""
+
 BRONZE_CTE = f"""
 bronze AS (
   SELECT {_TRIP_ID} AS trip_id, {_BRONZE_VALUES}, delivered_at AS ingestion_ts
@@ -250,6 +255,7 @@ ZONES_SQL = "WITH" + SILVER_ZONES_CTE
 STAR_SQL = SILVER_SQL + "," + SILVER_ZONES_CTE + "," + DIMENSIONS_CTE + "," + FACT_CTE
 
 BRONZE_TRIPS_SQL = BRONZE_SQL + "\nSELECT * FROM bronze"
+TYPED_BRONZE_TRIPS_SQL = "WITH" + TYPED_RAW_TRIPS_CTE + "," + BRONZE_CTE + "\nSELECT * FROM bronze"
 CLEAN_TRIPS_SQL = CLEAN_SQL + "\nSELECT * FROM clean"
 SILVER_TRIPS_SQL = SILVER_SQL + "\nSELECT * FROM silver"
 FACT_TRIPS_SQL = STAR_SQL + "\nSELECT * FROM fact"
