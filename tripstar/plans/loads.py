@@ -50,23 +50,11 @@ def load_bronze_trips(wh: Warehouse, raw_rows: DataFrame, ingestion_ts: Column |
 def load_bronze_zones(wh: Warehouse, zones: DataFrame, load_time: dt.datetime | None = None) -> None:
     """Insert zone reference rows unchanged; a missing stamp becomes the insert time.
 
-    Without ``load_time`` the table's column default (the current time) fills it.
+    Without ``load_time`` the current time is used, as the table's column
+    default does for rows inserted through SQL.
     """
-    table = wh.table("bronze_zones")
-    if load_time is None:
-        stamped = zones.where(F.col("ingestion_ts").isNotNull())
-        unstamped = zones.where(F.col("ingestion_ts").isNull())
-        append(stamped, table)
-        unstamped.select("LocationID", "Borough", "Zone", "service_zone").createOrReplaceTempView(
-            "_zones_without_stamp"
-        )
-        wh.spark.sql(
-            f"INSERT INTO {table} (LocationID, Borough, Zone, service_zone) "
-            "SELECT LocationID, Borough, Zone, service_zone FROM _zones_without_stamp"
-        )
-        return
-    stamp = F.lit(load_time).cast("timestamp")
-    append(zones.withColumn("ingestion_ts", F.coalesce(F.col("ingestion_ts"), stamp)), table)
+    stamp = F.current_timestamp() if load_time is None else F.lit(load_time).cast("timestamp")
+    append(zones.withColumn("ingestion_ts", F.coalesce(F.col("ingestion_ts"), stamp)), wh.table("bronze_zones"))
 
 
 def load_silver_trips(wh: Warehouse, halt: Halt | None = None) -> int:

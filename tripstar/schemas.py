@@ -115,6 +115,11 @@ FACT_TRIPS = _struct(
     "trip_duration_seconds bigint, ingestion_ts timestamp, ingestion_date date"
 )
 
+HOURLY_PICKUPS = _struct(
+    "window_start timestamp, window_end timestamp, PULocationID bigint, trips bigint, "
+    "window_key string, window_date date"
+)
+
 # Code labels of the trip record layout.
 RATE_CODE_LABELS = {
     1: "Standard rate",

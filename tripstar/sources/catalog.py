@@ -58,6 +58,9 @@ TABLES = {
                           "One row per date seen in a trip"),
     "fact_trips": TableSpec("gold", "fact_trips", schemas.FACT_TRIPS,
                             "One row per trip with dimension keys", partition_by="ingestion_date"),
+    "hourly_pickups": TableSpec("gold", "hourly_pickups", schemas.HOURLY_PICKUPS,
+                                "Live bronze trip counts per pickup hour and zone",
+                                partition_by="window_date"),
 }
 GOLD_TABLES = ["dim_locations", "dim_payments", "dim_date", "fact_trips"]
 
@@ -116,4 +119,19 @@ class Warehouse:
         return self
 
     def read(self, key: str):
-        return self.spark.table(self.table(key))
+        """The table's current contents.
+
+        The cached file listing is refreshed first: streaming micro-batches
+        write through their own session, and a load must see those files.
+        """
+        name = self.table(key)
+        self.spark.catalog.refreshTable(name)
+        return self.spark.table(name)
+
+    def path(self, key: str) -> str:
+        """Storage folder of a table (a streaming source reads new files there)."""
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.table(key)}").collect()
+        for row in rows:
+            if row.col_name == "Location":
+                return row.data_type
+        raise KeyError(f"no location for {key}")
