@@ -78,12 +78,14 @@ def refresh_downstream(
     halt: HaltAt | None = None,
     stamp: int | None = None,
     catch_up: bool = False,
+    quarantine: bool = False,
 ) -> None:
     """Every load after bronze, for the deliveries bronze holds up to ``cutoff``.
 
     Zone deliveries stamped by ``cutoff`` and not yet in bronze are loaded
     first; the zone loads are skipped when no zone delivery is due, except
-    when catching up after a restart.
+    when catching up after a restart. With ``quarantine`` the rows the
+    silver filter rejects are also set aside.
     """
     zone_mark = high_water_mark(wh.read("bronze_zones")) if zones is not None else 0
     due = [z for z in zone_stamps if zone_mark < z <= cutoff]
@@ -96,7 +98,8 @@ def refresh_downstream(
         loads.load_silver_zones(wh)
         loads.load_dim_locations(wh)
     silver_mark = loads.load_silver_trips(wh, halt=_halt_for(halt, stamp, "silver"))
-    loads.load_quarantine(wh)
+    if quarantine:
+        loads.load_quarantine(wh)
     batch = loads.silver_batch(wh, silver_mark)
     loads.load_dim_payments(wh, batch)
     loads.load_dim_date(wh, batch)

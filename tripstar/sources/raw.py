@@ -31,6 +31,20 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the files give fewer splits than cores.
+
+    A few large files with few row groups would otherwise leave most cores
+    idle during typing and hashing. Inputs that already split into at least
+    as many tasks as there are cores (any sizeable input) are left as read,
+    without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_trip_files(spark: SparkSession, path: str) -> DataFrame:
     """Trip files at a path or glob, keeping only the named trip columns.
 
@@ -76,12 +90,12 @@ def canonical_trips(df: DataFrame) -> DataFrame:
 
 def typed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the typed monthly trip files, with their delivery columns."""
-    return canonical_trips(read_trip_files(spark, table_path(data_dir, TYPED_TRIPS)))
+    return canonical_trips(spread(read_trip_files(spark, table_path(data_dir, TYPED_TRIPS))))
 
 
 def text_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the all-text legacy trip files, coerced to the raw types."""
-    return canonical_trips(read_trip_files(spark, table_path(data_dir, TEXT_TRIPS)))
+    return canonical_trips(spread(read_trip_files(spark, table_path(data_dir, TEXT_TRIPS))))
 
 
 def all_trips(spark: SparkSession, data_dir: str, with_kind: bool = False) -> DataFrame:
