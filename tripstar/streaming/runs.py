@@ -44,7 +44,9 @@ def stream_hourly_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_HOURLY_PICKUPS_SQL = BRONZE_SQL + """
-SELECT time_bucket(INTERVAL 1 HOUR, lpep_pickup_datetime) AS window_start,
-       time_bucket(INTERVAL 1 HOUR, lpep_pickup_datetime) + INTERVAL 1 HOUR AS window_end,
+, hours AS (
+  SELECT date_trunc('hour', timezone('UTC', lpep_pickup_datetime)) AS h, PULocationID FROM bronze
+)
+SELECT timezone('UTC', h) AS window_start, timezone('UTC', h + INTERVAL 1 HOUR) AS window_end,
        PULocationID, count(*) AS trips
-FROM bronze GROUP BY 1, 2, 3"""
+FROM hours GROUP BY h, PULocationID"""
