@@ -42,6 +42,7 @@ REPORTS = [
     (checks, "dq_late_deliveries"),
     (checks, "dq_duplicate_trip_ids"),
     (checks, "bronze_load_audit"),
+    (checks, "quarantine_reason_summary"),
 ]
 
 

@@ -207,3 +207,8 @@ def fact_key_coverage(
     return totals.select("total_rows", stacked.alias("s")).select(
         "s.key_column", "total_rows", "s.null_rows", "s.orphan_rows"
     )
+
+
+def quarantine_reasons(rejected: DataFrame) -> DataFrame:
+    """Rows set aside per delivery (``ingestion_ts``) and rejection reason."""
+    return rejected.groupBy("ingestion_ts", "reason").agg(F.count(F.lit(1)).alias("rows"))

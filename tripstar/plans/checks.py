@@ -183,3 +183,22 @@ SELECT source_file, delivered_at, file_kind, count(*) AS rows_read,
        count(*) FILTER (WHERE coalesce(lpep_pickup_datetime <= lpep_dropoff_datetime, false)) AS rows_appended
 FROM raw_trips GROUP BY 1, 2, 3"""
 
+
+
+def quarantine_reason_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bronze rows each delivery loses to the billable filter, by reason."""
+    return ops.quarantine_reasons(ops.unbillable_trips(layers.bronze_trips(spark, data_dir)))
+
+
+QUARANTINE_REASON_SUMMARY_SQL = BRONZE_SQL + """
+, rejected AS (
+  SELECT ingestion_ts,
+         CASE WHEN lpep_dropoff_datetime < lpep_pickup_datetime THEN 'dropoff_before_pickup'
+              WHEN payment_type IN (1, 2) AND (total_amount < 0 OR total_amount IS NULL)
+                THEN 'card_or_cash_negative_total'
+              ELSE 'unknown_payment_bad_total' END AS reason
+  FROM bronze
+  WHERE NOT coalesce(lpep_dropoff_datetime >= lpep_pickup_datetime
+                     AND NOT (payment_type IN (1, 2) AND total_amount < 0), false)
+)
+SELECT ingestion_ts, reason, count(*) AS rows FROM rejected GROUP BY 1, 2"""

@@ -148,6 +148,22 @@ def build(spark: SparkSession, data_dir: str, label: str = "build") -> Warehouse
     return run_deliveries(wh, raw.all_trips(spark, data_dir), raw.zone_rows(spark, data_dir))
 
 
+_BUILT: dict[tuple[str, str], Warehouse] = {}
+
+
+def shared_build(spark: SparkSession, data_dir: str) -> Warehouse:
+    """One finished build per application and input folder, for jobs that only read it.
+
+    Jobs that change a warehouse (reruns, restarts, rebuilds) make their own.
+    """
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+    wh = _BUILT.get(key)
+    if wh is None or not spark.catalog.tableExists(wh.table("fact_trips")):
+        wh = build(spark, data_dir)
+        _BUILT[key] = wh
+    return wh
+
+
 def rebuild_gold(wh: Warehouse) -> None:
     """Replace the four gold tables and reload them from all of silver."""
     wh.create_tables(GOLD_TABLES, replace=True)
@@ -184,7 +200,7 @@ def initial_load(spark: SparkSession, data_dir: str, label: str) -> Warehouse:
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all loads per delivery in arrival order; returns the trip fact."""
-    return build(spark, data_dir).read("fact_trips")
+    return shared_build(spark, data_dir).read("fact_trips")
 
 
 def rerun_without_new_input(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,7 +251,7 @@ def rebuild_gold_from_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_fact_key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """After a build: per fact key column, NULL keys and keys missing from their dimension."""
-    wh = build(spark, data_dir, "coverage")
+    wh = shared_build(spark, data_dir)
     return quality.fact_key_coverage(
         wh.read("fact_trips"), wh.read("dim_date"), wh.read("dim_locations"), wh.read("dim_payments")
     )
@@ -243,7 +259,7 @@ def dq_fact_key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_silver_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """After a build: keys held more than once by silver trips or a gold table."""
-    wh = build(spark, data_dir, "keys")
+    wh = shared_build(spark, data_dir)
     return quality.key_duplicates({
         "silver.green_tripdata": (wh.read("silver_trips"), "trip_id"),
         "gold.fact_trips": (wh.read("fact_trips"), "trip_key"),

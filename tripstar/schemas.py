@@ -117,7 +117,7 @@ FACT_TRIPS = _struct(
 
 HOURLY_PICKUPS = _struct(
     "window_start timestamp, window_end timestamp, PULocationID bigint, trips bigint, "
-    "window_key string, window_date date"
+    "window_key string, window_month date"
 )
 
 # Code labels of the trip record layout.

@@ -60,7 +60,7 @@ TABLES = {
                             "One row per trip with dimension keys", partition_by="ingestion_date"),
     "hourly_pickups": TableSpec("gold", "hourly_pickups", schemas.HOURLY_PICKUPS,
                                 "Live bronze trip counts per pickup hour and zone",
-                                partition_by="window_date"),
+                                partition_by="window_month"),
 }
 GOLD_TABLES = ["dim_locations", "dim_payments", "dim_date", "fact_trips"]
 

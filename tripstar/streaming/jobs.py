@@ -20,6 +20,7 @@ from ..plans import loads
 from ..plans.warehouse import refresh_downstream, zone_times
 from ..schemas import BRONZE_TRIPS
 from ..sources.catalog import Warehouse
+from ..session import conf
 from ..sources.tables import recover, upsert
 from .sources import table_stream
 
@@ -68,13 +69,17 @@ def silver_upsert(wh: Warehouse, checkpoint: str, available_now: bool = True) ->
     return _start(bronze, sink, checkpoint, f"silver_upsert_{wh.prefix}", available_now)
 
 
-def hourly_pickups(wh: Warehouse, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def hourly_pickups(
+    wh: Warehouse, checkpoint: str, available_now: bool = True, state_partitions: int | None = None
+) -> StreamingQuery:
     """Bronze rows per pickup hour and zone, kept current as deliveries stream in.
 
     Stateful windowed count without a watermark: a row years late still
     updates its window. Only the windows a micro-batch changed are emitted
     (update mode) and upserted into the ``hourly_pickups`` table, partitioned
-    by the window's date so an update rewrites only the days it touches.
+    by the window's month so an update rewrites only the months it touches.
+    The state is split into ``state_partitions`` parts (default: the
+    cluster's cores), fixed by the checkpoint when the query first starts.
     """
     bronze = table_stream(wh.spark, wh.path("bronze_trips"), BRONZE_TRIPS)
     counts = bronze.groupBy(F.window("lpep_pickup_datetime", "1 hour").alias("w"), "PULocationID").agg(
@@ -90,11 +95,13 @@ def hourly_pickups(wh: Warehouse, checkpoint: str, available_now: bool = True) -
             "trips",
             F.concat_ws("|", F.unix_micros("w.start").cast("string"),
                         F.coalesce(F.col("PULocationID").cast("string"), F.lit("null"))).alias("window_key"),
-            F.to_date("w.start").alias("window_date"),
+            F.trunc(F.to_date("w.start"), "month").alias("window_month"),
         )
         upsert(wh, "hourly_pickups", rows, "window_key", sort_by=["window_start", "PULocationID"])
 
-    return _start(counts, sink, checkpoint, f"hourly_pickups_{wh.prefix}", available_now, mode="update")
+    parts = state_partitions or wh.spark.sparkContext.defaultParallelism
+    with conf(wh.spark, spark__sql__shuffle__partitions=str(parts)):
+        return _start(counts, sink, checkpoint, f"hourly_pickups_{wh.prefix}", available_now, mode="update")
 
 
 def warehouse_refresh(
