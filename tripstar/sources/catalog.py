@@ -72,6 +72,10 @@ class Warehouse:
     spark: SparkSession
     location: str
     prefix: str = "taxi"
+    # Re-list table files on every read. Needed when another session writes
+    # the tables (streaming micro-batches run in their own session); within
+    # one session Spark already refreshes a table after writing it.
+    refresh_reads: bool = False
 
     def namespace(self, layer: str) -> str:
         return f"{self.prefix}_{layer}"
@@ -119,13 +123,10 @@ class Warehouse:
         return self
 
     def read(self, key: str):
-        """The table's current contents.
-
-        The cached file listing is refreshed first: streaming micro-batches
-        write through their own session, and a load must see those files.
-        """
+        """The table's current contents (see ``refresh_reads``)."""
         name = self.table(key)
-        self.spark.catalog.refreshTable(name)
+        if self.refresh_reads:
+            self.spark.catalog.refreshTable(name)
         return self.spark.table(name)
 
     def path(self, key: str) -> str:

@@ -46,6 +46,7 @@ def bronze_ingest(wh: Warehouse, trips: DataFrame, checkpoint: str, available_no
     restarts never append a delivery twice; a file landing again with a new
     delivery time is a new delivery and is appended again.
     """
+    wh.refresh_reads = True
     def sink(batch: DataFrame, batch_id: int) -> None:
         mark = high_water_mark(wh.read("bronze_trips"))
         fresh = batch.where(F.col("delivered_at") > mark_literal(mark))
@@ -60,6 +61,7 @@ def silver_upsert(wh: Warehouse, checkpoint: str, available_now: bool = True) ->
     Each micro-batch is cleaned, reduced to the newest row per trip and
     upserted on ``trip_id``; replaying it gives the same silver.
     """
+    wh.refresh_reads = True
     bronze = table_stream(wh.spark, wh.path("bronze_trips"), BRONZE_TRIPS)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -81,6 +83,7 @@ def hourly_pickups(
     The state is split into ``state_partitions`` parts (default: the
     cluster's cores), fixed by the checkpoint when the query first starts.
     """
+    wh.refresh_reads = True
     bronze = table_stream(wh.spark, wh.path("bronze_trips"), BRONZE_TRIPS)
     counts = bronze.groupBy(F.window("lpep_pickup_datetime", "1 hour").alias("w"), "PULocationID").agg(
         F.count(F.lit(1)).alias("trips")
@@ -113,6 +116,7 @@ def warehouse_refresh(
     it), then loads zones stamped by then, silver, the dimensions and the
     fact, exactly as one run of the batch build.
     """
+    wh.refresh_reads = True
     zone_stamps = zone_times(zones)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -134,6 +138,7 @@ def zone_dimension(
     Rows without a stamp are stamped with ``load_time``. A replayed
     micro-batch is skipped when bronze zones already hold its stamp.
     """
+    wh.refresh_reads = True
     def sink(batch: DataFrame, batch_id: int) -> None:
         recover(wh)
         stamped = batch.withColumn(
