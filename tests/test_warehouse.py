@@ -130,3 +130,12 @@ def test_append_needs_existing_table(spark):
     df = spark.createDataFrame([(1,)], "x bigint")
     with pytest.raises(AnalysisException):
         append(df, "no_such_namespace.no_such_table")
+
+
+def test_partition_health_counts_every_row(built):
+    from tripstar.operators import quality
+
+    health = quality.partition_health(built.read("fact_trips"), "ingestion_date").collect()
+    assert sum(r.rows for r in health) == built.read("fact_trips").count()
+    assert all(r.files >= 1 and r.bytes > 0 for r in health)
+    assert len(health) == built.read("fact_trips").select("ingestion_date").distinct().count()

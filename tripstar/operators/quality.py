@@ -212,3 +212,19 @@ def fact_key_coverage(
 def quarantine_reasons(rejected: DataFrame) -> DataFrame:
     """Rows set aside per delivery (``ingestion_ts``) and rejection reason."""
     return rejected.groupBy("ingestion_ts", "reason").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def partition_health(table: DataFrame, partition_column: str) -> DataFrame:
+    """Rows, files and bytes per partition of a table, from Spark's file metadata.
+
+    Repeated upserts rewrite partitions; many small files per partition show
+    up here as a high file count and a low byte count per file.
+    """
+    per_file = table.select(
+        partition_column, F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("bytes")
+    ).groupBy(partition_column, "file").agg(F.count(F.lit(1)).alias("rows"), F.max("bytes").alias("bytes"))
+    return per_file.groupBy(partition_column).agg(
+        F.sum("rows").cast("bigint").alias("rows"),
+        F.count(F.lit(1)).alias("files"),
+        F.sum("bytes").cast("bigint").alias("bytes"),
+    )

@@ -317,3 +317,8 @@ DQ_SILVER_DUPLICATE_KEYS_SQL = """
 SELECT CAST(NULL AS VARCHAR) AS table_name, CAST(NULL AS VARCHAR) AS key_value,
        CAST(NULL AS BIGINT) AS occurrences
 WHERE false"""
+
+
+def fact_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After a build: rows, files and bytes per fact ingestion_date partition."""
+    return quality.partition_health(shared_build(spark, data_dir).read("fact_trips"), "ingestion_date")
