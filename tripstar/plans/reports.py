@@ -14,7 +14,6 @@ from ..operators import reports as ops
 from . import layers
 from .layers_sql import CLEAN_SQL, SILVER_SQL, SILVER_ZONES_CTE, STAR_SQL
 
-_SILVER_ZONES_SQL = SILVER_SQL + "," + SILVER_ZONES_CTE
 _DURATION = "date_diff('second', date_trunc('second', pickup_datetime), date_trunc('second', dropoff_datetime))"
 _MONTH = "strftime(pickup_datetime, '%Y-%m')"
 _LOCATIONS = STAR_SQL  # includes dim_locations
