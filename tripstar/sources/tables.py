@@ -158,10 +158,11 @@ def stage_upsert(
         )
         if part:
             holding = target.select(key, part).join(keys, key, "left_semi").select(part)
-            receiving = source.select(part)
             probes = probes.unionByName(
-                holding.union(receiving).distinct().select(
-                    F.lit("partition").alias("kind"), F.col(part).cast("string").alias("value")
+                holding.distinct().select(F.lit("holding").alias("kind"), F.col(part).cast("string").alias("value"))
+            ).unionByName(
+                source.select(part).distinct().select(
+                    F.lit("receiving").alias("kind"), F.col(part).cast("string").alias("value")
                 )
             )
         found = probes.collect()
@@ -170,7 +171,14 @@ def stage_upsert(
             return None
         if "repeated" in kinds:
             raise DuplicateKeyError(f"merge source for {table} holds a {key} more than once")
-        affected = sorted(r.value for r in found if r.kind == "partition" and r.value is not None)
+        held = sorted({r.value for r in found if r.kind == "holding" and r.value is not None})
+        affected = sorted({r.value for r in found if r.kind in ("holding", "receiving") and r.value is not None})
+        if part and held:
+            narrowed = _drop_unchanged(source, target.where(F.col(part).cast("string").isin(held)), key, part)
+            if narrowed is None:
+                return None
+            source.unpersist()
+            source, affected = narrowed
 
         order = list(sort_by or [key])
         if part:
@@ -194,6 +202,37 @@ def stage_upsert(
     return pending
 
 
+def _drop_unchanged(source: DataFrame, current: DataFrame, key: str, part: str):
+    """Source rows that differ from the target's current row, and the partitions they touch.
+
+    A source row equal in every column to the target row it would replace
+    (NULLs and NaNs comparing equal) changes nothing, so it is not rewritten;
+    re-read rows at an inclusive mark then cost no writes. Returns ``None``
+    when nothing changes.
+    """
+    same = None
+    for c in current.columns:
+        eq = F.col(f"s.{c}").eqNullSafe(F.col(f"t.{c}"))
+        same = eq if same is None else same & eq
+    changed = (
+        source.alias("s").join(current.alias("t"), same, "left_anti")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    holding = current.select(key, part).join(changed.select(key), key, "left_semi").select(part)
+    probes = changed.select(F.lit(None).cast("string").alias("value")).limit(1).select(
+        F.lit("rows").alias("kind"), "value"
+    ).unionByName(
+        holding.union(changed.select(part)).distinct().select(
+            F.lit("partition").alias("kind"), F.col(part).cast("string").alias("value")
+        )
+    )
+    found = probes.collect()
+    if not any(r.kind == "rows" for r in found):
+        changed.unpersist()
+        return None
+    return changed, sorted({r.value for r in found if r.kind == "partition" and r.value is not None})
+
+
 def apply_replacement(
     spark: SparkSession,
     pending: PendingReplacement,
