@@ -70,3 +70,22 @@ def test_zone_versions_and_strict_mark(spark):
     loads.load_dim_locations(wh)
     dim = wh.read("dim_locations").collect()
     assert len(dim) == 1 and dim[0].zone == "Astoria North" and dim[0].borough == "Queens"
+
+
+def test_upsert_can_skip_unchanged_rows(spark):
+    from tripstar.operators import silver as silver_ops
+    from tripstar.sources.tables import upsert
+
+    wh = new_warehouse(spark, "scenario-skip")
+    loads.load_bronze_trips(wh, _rows(spark, [(*RIDE, 1.0, 20.0, T1)]))
+    batch = silver_ops.latest_trips(silver_ops.clean_trips(wh.read("bronze_trips")))
+    assert upsert(wh, "silver_trips", batch, "trip_id", skip_unchanged=True)
+    before = [tuple(r) for r in wh.read("silver_trips").collect()]
+    # The same rows again change nothing, so nothing is staged or rewritten.
+    assert not upsert(wh, "silver_trips", batch, "trip_id", skip_unchanged=True)
+    assert [tuple(r) for r in wh.read("silver_trips").collect()] == before
+    loads.load_bronze_trips(wh, _rows(spark, [(*RIDE, 1.0, 25.0, T2)]))
+    newer = silver_ops.latest_trips(silver_ops.clean_trips(wh.read("bronze_trips")))
+    assert upsert(wh, "silver_trips", newer, "trip_id", skip_unchanged=True)
+    rows = wh.read("silver_trips").collect()
+    assert len(rows) == 1 and rows[0].total_amount == 25.0

@@ -131,6 +131,7 @@ def stage_upsert(
     source: DataFrame,
     key: str,
     sort_by: Sequence[str] = (),
+    skip_unchanged: bool = False,
 ) -> PendingReplacement | None:
     """Stage an upsert of ``source`` into warehouse table ``key_name`` on ``key``.
 
@@ -138,6 +139,10 @@ def stage_upsert(
     empty. Only affected partitions are read and rewritten, so a delivery
     costs the size of the partitions it touches, not of the table. One job
     checks the keys and finds the affected partitions; one job writes staging.
+
+    With ``skip_unchanged`` the source rows identical to the row they would
+    replace are dropped first (one more job), so partitions whose rows would
+    only be rewritten unchanged are left alone.
     """
     spark = wh.spark
     spec = TABLES[key_name]
@@ -173,7 +178,7 @@ def stage_upsert(
             raise DuplicateKeyError(f"merge source for {table} holds a {key} more than once")
         held = sorted({r.value for r in found if r.kind == "holding" and r.value is not None})
         affected = sorted({r.value for r in found if r.kind in ("holding", "receiving") and r.value is not None})
-        if part and held:
+        if part and held and skip_unchanged:
             narrowed = _drop_unchanged(source, target.where(F.col(part).cast("string").isin(held)), key, part)
             if narrowed is None:
                 return None
@@ -268,9 +273,10 @@ def upsert(
     key: str,
     sort_by: Sequence[str] = (),
     halt: Callable[[str], None] | None = None,
+    skip_unchanged: bool = False,
 ) -> bool:
     """Stage and apply an upsert; staging of this run is removed once applied."""
-    pending = stage_upsert(wh, key_name, source, key, sort_by)
+    pending = stage_upsert(wh, key_name, source, key, sort_by, skip_unchanged)
     if pending is None:
         return False
     if halt:
