@@ -68,3 +68,10 @@ def assert_same_rows(actual, expected):
     assert len(a) == len(e), f"{len(a)} rows, expected {len(e)}"
     for x, y in zip(a, e):
         assert len(x) == len(y) and all(_close(p, q) for p, q in zip(x, y)), f"{x} != {y}"
+
+
+def sf_dir(name: str) -> str:
+    """A folder of raw tables under TEST_DATA_DIR (sf0.001, sf0.01, sf0.1, odd)."""
+    import os
+
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck_for, rows_of_duck, rows_of_spark, sf_dir
+from compare import assert_same_rows, duck_for, rows_of_duck, rows_of_spark, sf_dir
 from tripstar.plans import layers, layers_sql
 
 

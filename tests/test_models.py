@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck_for, rows_of_duck, rows_of_spark, sf_dir
+from compare import assert_same_rows, duck_for, rows_of_duck, rows_of_spark, sf_dir
 from tripstar import functions as tf
 from tripstar.operators import graph, models as model_ops
 from tripstar.plans import layers, models

@@ -7,7 +7,7 @@ import io
 
 import pytest
 
-from conftest import sf_dir
+from compare import sf_dir
 from tripstar.operators import gold as gold_ops
 from tripstar.plans import checks, layers, loads, reports, warehouse
 from tripstar.sources import raw

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck_for, rows_of_duck, rows_of_spark, sf_dir
+from compare import assert_same_rows, duck_for, rows_of_duck, rows_of_spark, sf_dir
 from tripstar.plans import layers
 from tripstar.plans.warehouse import new_warehouse
 from tripstar.streaming import jobs, runs

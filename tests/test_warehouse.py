@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, rows_of_duck, rows_of_spark, sf_dir
+from compare import assert_same_rows, rows_of_duck, rows_of_spark, sf_dir
 from tripstar.plans import warehouse
 from tripstar.plans.warehouse import HaltAt, run_deliveries
 from tripstar.sources import raw
