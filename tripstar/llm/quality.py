@@ -16,10 +16,18 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import new_workspace
+
 LEAST_WORDS = 50
 REPEATED_PERCENT = 50
 KEEP = 0.5
 ROUNDS = 100
+# What the rules are known to be like, which keeps the two classes from turning
+# into two kinds of bad text. None calls more good texts bad than the first share,
+# and as a text is often bad in one respect only, a rule passes bad texts at
+# least the second share as often as good ones.
+MOST_BLAMED = 0.005
+LEAST_PASSED = 0.8
 
 _WORD = r"[^\x20\x09-\x0D]+"
 
@@ -28,7 +36,6 @@ _WORD = r"[^\x20\x09-\x0D]+"
 RULES = {
     "symbols": ("n_symbols / n_words", 0.10, 0.02),
     "capitals": ("n_capitals / word_chars", 0.40, 0.15),
-    "shouting": ("n_shouts / n_words", 0.10, 0.02),
     "repeated_words": ("n_repeat_words / n_words", 0.30, 0.10),
     "repeated_lines": ("n_dup_lines / n_lines", 0.30, 0.10),
     "few_distinct_words": ("1 - n_distinct / n_words", 0.80, 0.60),
@@ -38,21 +45,30 @@ RULES = {
 
 def _repeated_words(words: Column) -> Column:
     """Words inside three-word windows that occur twice or more, the first time included."""
-    # Equal windows are neighbours once sorted; (hash, place) pairs keep their places.
-    places = F.sequence(F.lit(0), F.size(words) - 3)
-    windows = F.array_sort(F.transform(places, lambda i: F.struct(F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)).alias("h"), i.alias("i"))))
+    place_bits = 24
+    mask = F.lit((1 << place_bits) - 1).cast("long")
+
+    def window(i: Column) -> Column:
+        """A hash of the window's words, with its place in the lowest bits."""
+        three = F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2))
+        return three.bitwiseAND(F.lit(-1 << place_bits).cast("long")).bitwiseOR(i.cast("long"))
+
+    def same(one: Column, two: Column) -> Column:
+        return F.shiftrightunsigned(one.bitwiseXOR(two), place_bits) == 0
 
     def twice(w: Column) -> Column:
-        same = F.filter(w, lambda x, k: (F.get(w, k - 1)["h"] == x["h"]) | (F.get(w, k + 1)["h"] == x["h"]))
-        return F.array_sort(F.transform(same, lambda x: x["i"]))
+        """Places of windows that equal a neighbour in sorted order."""
+        return F.transform(F.filter(w, lambda x, k: same(x, F.get(w, k + 1)) | same(x, F.get(w, k - 1))), lambda x: x.bitwiseAND(mask))
 
     def add(state: Column, place: Column) -> Column:
         fresh = F.least(F.lit(3), place + 3 - state["end"])
         return F.struct((place + 3).alias("end"), (state["n"] + fresh).alias("n"))
 
     # A lambda variable holds the sorted array, which is thus computed once.
-    found = F.transform(F.array(windows), twice)[0]
-    count = F.aggregate(found, F.struct(F.lit(0).alias("end"), F.lit(0).alias("n")), add, lambda s: s["n"])
+    windows = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), window))
+    found = F.sort_array(F.transform(F.array(windows), twice)[0])
+    zero = F.lit(0).cast("long")
+    count = F.aggregate(found, F.struct(zero.alias("end"), zero.alias("n")), add, lambda s: s["n"])
     return F.when(F.size(words) >= 3, count).otherwise(0)
 
 
@@ -80,8 +96,7 @@ def features(docs: DataFrame) -> DataFrame:
         of_lines.alias("l"),
         kept(r"[^#*$%&|<>]+").alias("n_symbols"),
         kept(r"\P{Lu}+").alias("n_capitals"),
-        kept(r"[^!?]+").alias("n_shouts"),
-    ).select("doc_id", "w.*", "l.*", "n_symbols", "n_capitals", "n_shouts")
+    ).select("doc_id", "w.*", "l.*", "n_symbols", "n_capitals")
 
 
 def votes() -> Column:
@@ -109,7 +124,10 @@ def learn(counts: dict[str, int], rounds: int = ROUNDS) -> dict[str, float]:
                 seen[v[k], 1] += good[v] * n
                 seen[v[k], 0] += (1 - good[v]) * n
             sums = [sum(seen[vote, side] for vote in "gb-") for side in (0, 1)]
-            chance.append({key: n / sums[key[1]] for key, n in seen.items()})
+            each = {key: n / sums[key[1]] for key, n in seen.items()}
+            each["b", 1] = min(each["b", 1], MOST_BLAMED)
+            each["g", 0] = max(each["g", 0], LEAST_PASSED * each["g", 1])
+            chance.append(each)
         before = good
         good = {}
         for v in counts:
@@ -128,7 +146,10 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     more than half of its words are repeated; others are kept if their
     probability of being good is at least one half.
     """
-    voted = features(docs).withColumn("votes", votes())
+    spark = docs.sparkSession
+    folder = new_workspace(spark, "quality")
+    features(docs).withColumn("votes", votes()).write.parquet(f"{folder}/features")
+    voted = spark.read.parquet(f"{folder}/features")
     enough = F.col("n_words") >= LEAST_WORDS
     # At most three to the power of the number of rules rows.
     counts = {row["votes"]: row["count"] for row in voted.where(enough).groupBy("votes").count().collect()}

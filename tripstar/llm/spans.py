@@ -43,7 +43,7 @@ def count_kind(spans: Column, kind: str) -> Column:
 
 def listed(spans: Column) -> Column:
     """``kind:start:end`` of each span by start and rank, joined by commas."""
-    return F.array_join(F.transform(F.array_sort(spans), lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return F.array_join(F.transform(F.sort_array(spans), lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
 def redact(text: Column, spans: Column) -> Column:
@@ -63,4 +63,4 @@ def redact(text: Column, spans: Column) -> Column:
     def rest(s: Column) -> Column:
         return F.concat(s["out"], F.substr(text, s["at"] + 1, F.length(text)))
 
-    return F.when(F.size(spans) > 0, F.aggregate(F.array_sort(spans), start, add, rest)).otherwise(text)
+    return F.when(F.size(spans) > 0, F.aggregate(F.sort_array(spans), start, add, rest)).otherwise(text)
