@@ -111,7 +111,8 @@ def votes() -> Column:
 def learn(counts: dict[str, int], rounds: int = ROUNDS) -> dict[str, float]:
     """The probability of being good for each combination of votes, by expectation-maximisation.
 
-    Starts from the belief that a text which any rule calls bad is bad.
+    Starts from the belief that a text which any rule calls bad is bad. A rule
+    that abstains is no evidence either way.
     """
     good = {v: 0.1 if "b" in v else 0.9 for v in counts}
     total = sum(counts.values())
@@ -131,7 +132,7 @@ def learn(counts: dict[str, int], rounds: int = ROUNDS) -> dict[str, float]:
         before = good
         good = {}
         for v in counts:
-            odds = math.log(prior / (1 - prior)) + sum(math.log(chance[k][x, 1] / chance[k][x, 0]) for k, x in enumerate(v))
+            odds = math.log(prior / (1 - prior)) + sum(math.log(chance[k][x, 1] / chance[k][x, 0]) for k, x in enumerate(v) if x != "-")
             good[v] = 1 / (1 + math.exp(-max(-500.0, min(500.0, odds))))
         if all(abs(good[v] - before[v]) < 1e-6 for v in counts):
             break
