@@ -49,7 +49,7 @@ def store_postings(docs: DataFrame, terms: DataFrame, path: str) -> DataFrame:
     that differ in letters such as Ä and ä; matches are compared exactly later.
     """
     words = F.concat(words_of(F.lower("text")), F.array(F.lit(_END)))
-    vocabulary = terms.select(F.lower("term").alias("term")).union(terms.sparkSession.createDataFrame([(_END,)], "term string")).distinct()
+    vocabulary = terms.select(F.explode(F.array(F.lower("term"), F.lit(_END))).alias("term")).distinct()
     if vocabulary.count() <= BROADCAST_TERMS:
         vocabulary = F.broadcast(vocabulary)
     exploded = docs.select("doc_id", F.posexplode(words).alias("position", "term"))
@@ -129,7 +129,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, s
     words is one window), n_items, items_sha256 (digest of the sorted item
     ids), contaminated, and n_near: phrases of which two rare terms of a window
     occur within ``slack`` words of their distance. Null and empty texts have
-    no words. Items with a null id are searched for but not listed.
+    no words. Items with a null id are searched for but not listed; documents
+    with a null doc_id are counted but not searched.
     """
     spark = docs.sparkSession
     folder = new_workspace(spark, "decontamination")
@@ -165,6 +166,12 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, s
     )
 
 
+def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents without those that hold a benchmark passage."""
+    leaks = contamination(docs, benchmark).where("contaminated").select("doc_id")
+    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+
+
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark passages in the ``documents`` table."""
     return contamination(spark.read.parquet(f"{data_dir}/documents.parquet"), spark.read.parquet(f"{data_dir}/benchmark.parquet"))

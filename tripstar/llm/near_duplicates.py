@@ -184,8 +184,9 @@ def near_duplicates(
 ) -> DataFrame:
     """Group near-duplicate documents: doc_id, n_shingles, component_id, kept.
 
-    ``docs`` needs ``doc_id`` (unique, not null) and ``text``; other columns
-    are ignored. ``component_id`` is the smallest doc_id reachable over links,
+    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Rows
+    that repeat a doc_id repeat its result; rows without one are kept and link
+    nothing. ``component_id`` is the smallest doc_id reachable over links,
     the document itself included, and ``kept`` marks that document. Null,
     empty and blank texts have no shingles, link with nothing and are kept.
     Exact copies count once in all comparisons, however many there are.
@@ -198,6 +199,7 @@ def near_duplicates(
         prints.where("n_shingles > 0")
         .groupBy("digest")
         .agg(F.min("doc_id").alias("node"), F.first("keys").alias("keys"), F.first("n_shingles").alias("size"))
+        .where("node is not null")
     )
     classes.write.parquet(f"{folder}/classes")
     classes = spark.read.parquet(f"{folder}/classes")
@@ -228,10 +230,16 @@ def near_duplicates(
     return (
         prints.join(of_class, "digest", "left")
         .withColumn("component_id", F.coalesce("component_id", "doc_id"))
-        .select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+        .select("doc_id", "n_shingles", "component_id", (F.col("doc_id").isNull() | (F.col("doc_id") == F.col("component_id"))).alias("kept"))
     )
 
 
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """The documents without those that are near copies of one with a smaller doc_id."""
+    copies = near_duplicates(docs).where(~F.col("kept")).select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of the ``documents`` table."""
     return near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"))

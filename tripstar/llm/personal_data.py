@@ -120,11 +120,15 @@ def find_personal_data(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
 
 
 def redact_personal_data(docs: DataFrame) -> DataFrame:
-    """The documents with every span replaced by its kind, such as ``<EMAIL>``."""
-    spans = find_personal_data(docs).select("doc_id", F.concat("base", "added").alias("_spans")).where(F.size("_spans") > 0)
-    masked = docs.join(spans, "doc_id", "left")
-    masked = masked.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(sp.redact(F.col("text"), F.col("_spans"))))
-    return masked.select(docs.columns)
+    """The documents with every span replaced by its kind, such as ``<EMAIL>``.
+
+    A column ``n_chars``, if there is one, gets the new length of the text.
+    """
+    found = find_personal_data(docs).select(F.col("doc_id").alias("found_id"), F.concat("base", "added").alias("spans"))
+    both = docs.alias("d").join(found.where(F.size("spans") > 0).alias("f"), F.expr("d.doc_id = f.found_id"), "left")
+    text = F.when(F.col("f.spans").isNull(), F.col("d.text")).otherwise(sp.redact(F.col("d.text"), F.col("f.spans")))
+    changed = {"text": text, "n_chars": F.length(text).cast("long")}
+    return both.select(*(changed.get(name, F.col(f"d.`{name}`")).alias(name) for name in docs.columns))
 
 
 def personal_data(docs: DataFrame) -> DataFrame:

@@ -31,7 +31,8 @@ class Group:
 
     def __init__(self, table: pa.Table, window: int):
         table = table.sort_by("doc_id").combine_chunks()
-        self.ids = table.column("doc_id").to_numpy()
+        self.doc_ids = table.column("doc_id")
+        self.ids = self.doc_ids.fill_null(np.iinfo(np.int64).max).to_numpy()
         self.texts = table.column("text")
         self.words = wh.hash_words(self.texts)
         self.window, self.block = window, (window + 1) // 2
@@ -116,7 +117,8 @@ def removed_words(group: Group, earlier: np.ndarray) -> np.ndarray:
     if len(at):
         owner = group.documents_of(at)
         _, firsts, inverse = np.unique(hashes, return_index=True, return_inverse=True)
-        late = at[(owner > owner[firsts][inverse]) | np.isin(hashes, earlier)]
+        ids = group.ids[owner]
+        late = at[(ids > ids[firsts][inverse]) | np.isin(hashes, earlier)]
         marks[late] += 1
         np.subtract.at(marks, late + group.window, 1)
     return np.cumsum(marks)[:-1] > 0
@@ -127,7 +129,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, group_docs: int = GROU
 
     A word goes if a run of ``window`` words around it also stands in a
     document with a smaller doc_id; runs are judged on the texts as given.
-    ``docs`` needs doc_id (unique, not null) and text; other columns are ignored.
+    ``docs`` needs doc_id and text; other columns are ignored. Rows without a
+    doc_id come last in order, and rows with the same doc_id don't affect each other.
     ``kept`` joins the other words by single spaces. Words are separated by
     ASCII white space; null and empty texts have none.
     """
@@ -165,7 +168,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, group_docs: int = GROU
         ]
         total = np.concatenate([[0], np.cumsum(gone)])
         return pa.table(
-            {"doc_id": group.ids, "n_words": np.diff(bounds), "n_removed": np.diff(total[bounds]), "kept": pa.array(kept, pa.binary()).cast(pa.string())}
+            {"doc_id": group.doc_ids, "n_words": np.diff(bounds), "n_removed": np.diff(total[bounds]), "kept": pa.array(kept, pa.binary()).cast(pa.string())}
         )
 
     packed = "bucket long, part long, codes binary"

@@ -265,6 +265,24 @@ def training_texts(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCS
     return docs.select("doc_id", "text").join(drawn[0].union(drawn[1]), "doc_id").orderBy("doc_id")
 
 
+def fit(docs: DataFrame, labels: DataFrame, training_docs: int = TRAINING_DOCS) -> Model:
+    """Train on the labelled documents that are not held out."""
+    sample = training_texts(docs, labels, training_docs).toPandas()
+    texts = [x if isinstance(x, str) else None for x in sample["text"]]
+    return train(texts, sample["toxic"].to_numpy())
+
+
+def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents without those whose score reaches the threshold."""
+    model = fit(docs, labels)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in wh.small_batches(batches, "text", 4 << 20):
+            yield batch.filter(pa.array(score_texts(batch.column("text"), model) < THRESHOLD))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def score(docs: DataFrame, labels: DataFrame, training_docs: int = TRAINING_DOCS) -> DataFrame:
     """Score every whole text: doc_id, held_out, score and predicted.
 
@@ -273,9 +291,7 @@ def score(docs: DataFrame, labels: DataFrame, training_docs: int = TRAINING_DOCS
     without words. Without labels of both kinds, every score is the share of
     toxic labels.
     """
-    sample = training_texts(docs, labels, training_docs).toPandas()
-    texts = [x if isinstance(x, str) else None for x in sample["text"]]
-    model = train(texts, sample["toxic"].to_numpy())
+    model = fit(docs, labels, training_docs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in wh.small_batches(batches, "text", 4 << 20):
