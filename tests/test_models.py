@@ -102,24 +102,39 @@ def test_components_on_trips(spark, silver):
     assert got == expected
 
 
-def test_pagerank_exact_equals_iteration(spark, silver):
+def test_pagerank_solves_the_linear_system(spark, silver):
+    import numpy as np
+
     edges = graph.trip_edges(silver.where(F.col("pickup_location_id") < 60)).cache()
-    exact = {r.location_id: r.flow_rank for r in graph.pagerank_exact(edges).collect()}
-    iterated = {r.location_id: r.flow_rank for r in graph.pagerank_iterative(edges, tol=1e-12).collect()}
-    assert set(exact) == set(iterated)
-    assert math.isclose(sum(exact.values()), 1.0, rel_tol=1e-9)
-    for k in exact:
-        assert math.isclose(exact[k], iterated[k], rel_tol=1e-8, abs_tol=1e-12)
+    got = {r.location_id: r.flow_rank for r in graph.pagerank(edges).collect()}
+    ids = sorted(got)
+    flow = np.zeros((len(ids), len(ids)))
+    for r in edges.collect():
+        flow[ids.index(r.dst), ids.index(r.src)] += r.w
+    out = flow.sum(axis=0)
+    step = np.where(out > 0, flow / np.where(out > 0, out, 1), 1 / len(ids))
+    exact = np.linalg.solve(np.eye(len(ids)) - 0.85 * step, np.full(len(ids), 0.15 / len(ids)))
+    assert math.isclose(sum(got.values()), 1.0, rel_tol=1e-9)
+    for k, rank in zip(ids, exact, strict=True):
+        assert math.isclose(got[k], rank, rel_tol=1e-7)
+
+
+def test_graph_jobs_raise_when_rounds_do_not_suffice(spark):
+    edges = spark.createDataFrame([(k, k + 1, 1.0) for k in range(6)], "src bigint, dst bigint, w double")
+    with pytest.raises(RuntimeError):
+        graph.connected_components(edges, max_iter=2)
+    with pytest.raises(RuntimeError):
+        graph.pagerank(edges, max_iter=2)
 
 
 def test_pagerank_dangling_node(spark):
     # Made-up graph: node 3 has no out-flow, so its rank spreads evenly.
     edges = spark.createDataFrame([(1, 2, 1.0), (2, 3, 1.0), (2, 1, 1.0)], "src bigint, dst bigint, w double")
-    r = {x.location_id: x.flow_rank for x in graph.pagerank_exact(edges).collect()}
+    r = {x.location_id: x.flow_rank for x in graph.pagerank(edges).collect()}
     n, d = 3, 0.85
-    assert math.isclose(r[1], (1 - d) / n + d * (r[2] * 0.5 + r[3] / n), rel_tol=1e-12)
-    assert math.isclose(r[2], (1 - d) / n + d * (r[1] + r[3] / n), rel_tol=1e-12)
-    assert math.isclose(r[3], (1 - d) / n + d * (r[2] * 0.5 + r[3] / n), rel_tol=1e-12)
+    assert math.isclose(r[1], (1 - d) / n + d * (r[2] * 0.5 + r[3] / n), rel_tol=1e-9)
+    assert math.isclose(r[2], (1 - d) / n + d * (r[1] + r[3] / n), rel_tol=1e-9)
+    assert math.isclose(r[3], (1 - d) / n + d * (r[2] * 0.5 + r[3] / n), rel_tol=1e-9)
 
 
 def test_fare_linear_model_matches_sql(spark):

@@ -67,11 +67,3 @@ def test_bronze_load_is_one_stage(spark):
     plan = plan_of(bronze.to_bronze(raw.read_trip_files(spark, raw.table_path(sf_dir("sf0.001"), "trip_records"))
                                     .transform(raw.canonical_trips)))
     assert "Exchange" not in plan
-
-
-def test_spread_leaves_wide_inputs_alone(spark):
-    cores = spark.sparkContext.defaultParallelism
-    wide = spark.range(0, 1000, numPartitions=cores * 4)
-    assert raw.spread(wide) is wide
-    narrow = spark.range(0, 1000, numPartitions=1)
-    assert raw.spread(narrow).rdd.getNumPartitions() == cores

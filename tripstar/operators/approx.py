@@ -11,20 +11,20 @@ from pyspark.sql import functions as F
 
 from .. import functions as tf
 
-# HyperLogLog++ relative standard deviation: 1%, so a 5% bound is five
-# standard deviations away.
-DISTINCT_RSD = 0.01
+# The sketch has 2^14 buckets: a relative standard error under 1%, and small
+# groups are counted exactly, so a 5% bound holds for every group.
+LG_BUCKETS = 14
 # Rank accuracy of the quantile sketch: rank error at most 1/ACCURACY (0.01%).
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_trips_zone_day(bronze: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Bronze rows and an HLL++ estimate of distinct trip ids per pickup date and zone."""
+def approx_distinct_trips_zone_day(bronze: DataFrame, lg_buckets: int = LG_BUCKETS) -> DataFrame:
+    """Bronze rows and a HyperLogLog sketch estimate of distinct trip ids per pickup date and zone."""
     return bronze.groupBy(
         F.to_date("lpep_pickup_datetime").alias("pickup_date"), "PULocationID"
     ).agg(
         F.count(F.lit(1)).alias("bronze_rows"),
-        F.approx_count_distinct("trip_id", rsd).cast("double").alias("approx_trips"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("trip_id", lg_buckets)).cast("double").alias("approx_trips"),
     )
 
 

@@ -37,64 +37,15 @@ def _cut(df: DataFrame, step: int, every: int = 8) -> DataFrame:
     return df
 
 
-# Largest aggregated graph solved exactly in one place: at most this many
-# nodes (a dense N x N system) and edges. Beyond it the ranks are iterated
-# as distributed joins.
-EXACT_SOLVE_MAX_NODES = 4_000
-EXACT_SOLVE_MAX_EDGES = 2_000_000
-
-
-def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-13, max_iter: int = 300) -> DataFrame:
-    """PageRank of a weighted edge list ``(src, dst, w)``.
-
-    The edge list is aggregated (one row per zone pair), so its size is
-    counted first: a graph within the exact-solve bounds is collected and
-    solved as a linear system, giving the unique solution directly; a larger
-    one is iterated with :func:`pagerank_iterative`.
-    """
-    stats = edges.agg(
-        F.count(F.lit(1)).alias("e"),
-        F.count_distinct("src").alias("s"),
-        F.count_distinct("dst").alias("d"),
-    ).first()
-    if stats["e"] <= EXACT_SOLVE_MAX_EDGES and stats["s"] + stats["d"] <= EXACT_SOLVE_MAX_NODES:
-        return pagerank_exact(edges, damping)
-    return pagerank_iterative(edges, damping, tol, max_iter)
-
-
-def pagerank_exact(edges: DataFrame, damping: float = DAMPING) -> DataFrame:
-    """Solve (I - d (P^T + 1 z^T / N)) r = (1 - d)/N for a size-checked edge list."""
-    import numpy as np
-
-    spark = edges.sparkSession
-    rows = edges.select("src", "dst", "w").collect()
-    ids = sorted({r.src for r in rows} | {r.dst for r in rows})
-    if not ids:
-        return spark.createDataFrame([], "location_id bigint, flow_rank double")
-    index = {v: i for i, v in enumerate(ids)}
-    n = len(ids)
-    flow = np.zeros((n, n))
-    for r in rows:
-        flow[index[r.dst], index[r.src]] += r.w
-    out = flow.sum(axis=0)
-    transition = np.divide(flow, out, out=np.zeros_like(flow), where=out > 0)
-    no_out = (out == 0).astype(float)
-    system = np.eye(n) - damping * (transition + np.outer(np.ones(n), no_out) / n)
-    ranks = np.linalg.solve(system, np.full(n, (1 - damping) / n))
-    ranks = ranks / ranks.sum()
-    return spark.createDataFrame(
-        [(int(v), float(ranks[index[v]])) for v in ids], "location_id bigint, flow_rank double"
-    )
-
-
-def pagerank_iterative(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-13, max_iter: int = 300) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-12, max_iter: int = 300) -> DataFrame:
     """Ranks of the weighted graph, summing to 1; zones without out-flow spread evenly.
 
     r(v) = (1-d)/N + d * (sum over u with out-weight of r(u) w(u,v) / W(u)
                            + sum over u without out-weight of r(u) / N)
 
     Power iteration converges at rate ``d`` per round to the unique solution;
-    it stops when no rank moves by more than ``tol``.
+    it stops when no rank moves by more than ``tol``, and raises if that takes
+    more than ``max_iter`` rounds.
     """
     spark = edges.sparkSession
     out_weight = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
@@ -123,16 +74,16 @@ def pagerank_iterative(edges: DataFrame, damping: float = DAMPING, tol: float =
         ).first()[0]
         ranks = new
         if delta is not None and delta <= tol:
-            break
-    return ranks.select(F.col("id").alias("location_id"), F.col("r").alias("flow_rank"))
+            return ranks.select(F.col("id").alias("location_id"), F.col("r").alias("flow_rank"))
+    raise RuntimeError(f"ranks still move after {max_iter} rounds")
 
 
-def connected_components(edges: DataFrame, max_iter: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
     """Each node with the smallest node id of its undirected connected component.
 
     Min-label propagation: every round each node takes the smallest label
     among itself and its neighbours; it stops when no label changes (after
-    as many rounds as the graph's diameter).
+    as many rounds as the graph's diameter), and raises if ``max_iter`` do not do.
     """
     undirected = (
         edges.select("src", "dst")
@@ -152,5 +103,5 @@ def connected_components(edges: DataFrame, max_iter: int = 100) -> DataFrame:
         ).limit(1).count()
         labels = new
         if not changed:
-            break
-    return labels.select(F.col("id").alias("location_id"), F.col("label").alias("component_id"))
+            return labels.select(F.col("id").alias("location_id"), F.col("label").alias("component_id"))
+    raise RuntimeError(f"components still change after {max_iter} rounds")

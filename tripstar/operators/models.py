@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import functions as tf
+from ..session import shared_root
 
 
 def _duration() -> Column:
@@ -24,52 +25,27 @@ def _finite(c: str) -> Column:
 def fare_linear_model(silver: DataFrame) -> DataFrame:
     """Least-squares fit fare = intercept + per_mile * miles + per_minute * minutes.
 
-    Two aggregation passes give the means and the centred cross-products,
-    from which the 2x2 normal equations are solved in closed form; a third
-    pass sums the squared residuals for R². Every pass is a single global
-    aggregation with partial sums per task.
+    One aggregation gives all means, variances and covariances. The normal
+    equations are solved from them in closed form, and so is R². Without two
+    independent inputs the coefficients are NULL.
     """
     rows = silver.where(_finite("fare_amount") & _finite("trip_distance")).select(
         F.col("fare_amount").alias("y"),
         F.col("trip_distance").alias("x1"),
         (_duration() / 60.0).alias("x2"),
     )
-    means = rows.agg(
-        F.count(F.lit(1)).alias("n"), F.avg("y").alias("my"), F.avg("x1").alias("m1"), F.avg("x2").alias("m2")
-    ).first()
-    if not means["n"]:
-        return rows.sparkSession.createDataFrame(
-            [(0, None, None, None, None)],
-            "n_rows bigint, intercept double, per_mile double, per_minute double, r_squared double",
-        )
-    c1 = F.col("x1") - F.lit(means["m1"])
-    c2 = F.col("x2") - F.lit(means["m2"])
-    cy = F.col("y") - F.lit(means["my"])
     s = rows.agg(
-        F.sum(c1 * c1).alias("s11"), F.sum(c1 * c2).alias("s12"), F.sum(c2 * c2).alias("s22"),
-        F.sum(c1 * cy).alias("s1y"), F.sum(c2 * cy).alias("s2y"), F.sum(cy * cy).alias("syy"),
-    ).first()
-    det = s["s11"] * s["s22"] - s["s12"] * s["s12"]
-    per_mile = (s["s22"] * s["s1y"] - s["s12"] * s["s2y"]) / det if det else None
-    per_minute = (s["s11"] * s["s2y"] - s["s12"] * s["s1y"]) / det if det else None
-    if per_mile is None:
-        intercept = None
-        fit = rows.agg(F.lit(None).cast("double").alias("sse"))
-    else:
-        intercept = means["my"] - per_mile * means["m1"] - per_minute * means["m2"]
-        resid = F.col("y") - F.lit(intercept) - F.lit(per_mile) * F.col("x1") - F.lit(per_minute) * F.col("x2")
-        fit = rows.agg(F.sum(resid * resid).alias("sse"))
-    fit = fit.select(
-        F.lit(means["n"]).cast("bigint").alias("n"),
-        F.lit(intercept).cast("double").alias("intercept"),
-        F.lit(per_mile).cast("double").alias("per_mile"),
-        F.lit(per_minute).cast("double").alias("per_minute"),
-        F.lit(s["syy"]).cast("double").alias("syy"),
-        "sse",
+        F.count(F.lit(1)).alias("n_rows"), F.avg("y").alias("my"), F.avg("x1").alias("m1"), F.avg("x2").alias("m2"),
+        F.var_pop("x1").alias("s11"), F.var_pop("x2").alias("s22"), F.var_pop("y").alias("syy"),
+        F.covar_pop("x1", "x2").alias("s12"), F.covar_pop("x1", "y").alias("s1y"), F.covar_pop("x2", "y").alias("s2y"),
     )
+    fit = s.withColumn("det", F.expr("nullif(s11 * s22 - s12 * s12, 0D)")).withColumns({
+        "per_mile": F.expr("(s22 * s1y - s12 * s2y) / det"),
+        "per_minute": F.expr("(s11 * s2y - s12 * s1y) / det"),
+    })
     return fit.select(
-        F.col("n").cast("bigint").alias("n_rows"), "intercept", "per_mile", "per_minute",
-        (1 - F.col("sse") / F.col("syy")).alias("r_squared"),
+        "n_rows", F.expr("my - per_mile * m1 - per_minute * m2").alias("intercept"), "per_mile", "per_minute",
+        F.expr("(per_mile * s1y + per_minute * s2y) / nullif(syy, 0D)").alias("r_squared"),
     )
 
 
@@ -79,7 +55,11 @@ def _holdout(trip_id: Column, test_percent: int) -> Column:
 
 
 def tip_features(silver: DataFrame) -> DataFrame:
-    """Card trips with a known, non-negative tip and fare, with model features."""
+    """Card trips with a known, non-negative tip and fare, with model features.
+
+    Miles and minutes enter by their logarithm, which tames meter errors
+    without cutting any value off.
+    """
     card = silver.where(
         (F.col("payment_type") == "Credit card")
         & _finite("tip_amount") & (F.col("tip_amount") >= 0)
@@ -93,9 +73,9 @@ def tip_features(silver: DataFrame) -> DataFrame:
         F.coalesce(F.col("dropoff_location_id"), F.lit(-1)).cast("string").alias("dropoff_zone"),
         F.hour("pickup_datetime").cast("double").alias("hour"),
         F.dayofweek(F.to_date("pickup_datetime")).cast("double").alias("day_of_week"),
-        F.least(F.col("trip_distance"), F.lit(100.0)).alias("distance"),
+        F.log1p("trip_distance").alias("distance"),
         "fare_amount",
-        (F.least(_duration(), F.lit(4 * 3600)) / 60.0).alias("minutes"),
+        F.log1p(_duration() / 60.0).alias("minutes"),
     )
 
 
@@ -111,7 +91,9 @@ def tip_amount_model(silver: DataFrame, test_percent: int = 20):
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
     from pyspark.ml.regression import LinearRegression
 
-    data = tip_features(silver).withColumn("held_out", _holdout(F.col("trip_id"), test_percent))
+    # Every fitting stage reads the features again, so they are stored once.
+    shared_root(silver.sparkSession)
+    data = tip_features(silver).withColumn("held_out", _holdout(F.col("trip_id"), test_percent)).checkpoint()
     train = data.where(~F.col("held_out"))
     test = data.where(F.col("held_out"))
     stages = [
@@ -150,11 +132,12 @@ def history_end(silver: DataFrame):
     return latest
 
 
-def zone_demand_forecast(silver: DataFrame, as_of=None, weeks: int = 8, horizon_hours: int = 168) -> DataFrame:
+def zone_demand_forecast(silver: DataFrame, as_of=None, half_life_weeks: float = 4, horizon_hours: int = 168) -> DataFrame:
     """Expected pickups per zone for each hour of the ``horizon_hours`` after ``as_of``.
 
-    A multiplicative seasonal model fitted on the last ``weeks`` weeks: a
-    zone's mean hourly rate times the city-wide weekly shape (pickups per day
+    A multiplicative seasonal model fitted on the whole history, in which a
+    pickup counts half for every ``half_life_weeks`` of its age: a zone's mean
+    hourly rate times the city-wide weekly shape (pickups per day
     of week and hour relative to the average hour, pooled over all zones).
     Pooling the shape keeps the estimate steady for quiet zones, where
     per-zone hourly averages would be mostly noise. Forecast hours are
@@ -164,11 +147,15 @@ def zone_demand_forecast(silver: DataFrame, as_of=None, weeks: int = 8, horizon_
     if as_of is None:
         as_of = history_end(silver)
     end = F.lit(as_of).cast("timestamp")
-    start = end - F.make_dt_interval(days=F.lit(weeks * 7)) + F.make_dt_interval(hours=F.lit(1))
-    hourly = hourly_pickups_by_zone(silver).where((F.col("hour") >= start) & (F.col("hour") <= end))
-    hours_in_window = float(weeks * 168)
-    rates = hourly.groupBy("location_id").agg((F.sum("pickups") / hours_in_window).alias("rate"))
-    by_slot = hourly.groupBy(F.dayofweek("hour").alias("dow"), F.hour("hour").alias("hod")).agg(
+    hourly = hourly_pickups_by_zone(silver).where(F.col("hour") <= end)
+    keep = 0.5 ** (1 / (half_life_weeks * 168))  # weight that is left after an hour
+    age = (F.unix_timestamp(end) - F.unix_timestamp("hour")) / 3600
+    weighed = hourly.withColumn("pickups", F.col("pickups") * F.pow(F.lit(keep), age)).withColumn("age", age)
+    per_zone = weighed.groupBy("location_id").agg(F.sum("pickups").alias("pickups"), F.max("age").alias("oldest"))
+    # Weights of all hours since the first pickup anywhere; the window runs over one row per zone.
+    hours_weight = (1 - F.pow(F.lit(keep), F.max("oldest").over(Window.partitionBy()) + 1)) / (1 - keep)
+    rates = per_zone.select("location_id", (F.col("pickups") / hours_weight).alias("rate"))
+    by_slot = weighed.groupBy(F.dayofweek("hour").alias("dow"), F.hour("hour").alias("hod")).agg(
         F.sum("pickups").alias("slot_pickups")
     )
     mean_slot = F.sum("slot_pickups").over(Window.partitionBy()) / 168.0
@@ -189,13 +176,13 @@ def zone_demand_forecast(silver: DataFrame, as_of=None, weeks: int = 8, horizon_
     )
 
 
-def fare_anomalies(silver: DataFrame, threshold: float = 6.0, min_trips: int = 20) -> DataFrame:
+def fare_anomalies(silver: DataFrame, threshold: float = 6.0, half_trips: int = 20) -> DataFrame:
     """Trips whose fare is far from the typical fare of their route and time band.
 
     Typical fare: exact median per (pickup zone, dropoff zone, time band);
     spread: the median absolute deviation, scaled to a standard deviation.
-    Routes with fewer than ``min_trips`` trips use their pickup zone and time
-    band instead. A trip is flagged when its robust score exceeds
+    Both are blended with those of the pickup zone and time band, by a route's
+    number of trips: a route of ``half_trips`` trips counts half. A trip is flagged when its robust score exceeds
     ``threshold``. Medians keep a value-to-count map per group, so a busy
     route costs memory for its distinct fares, not its trips.
     """
@@ -225,16 +212,16 @@ def fare_anomalies(silver: DataFrame, threshold: float = 6.0, min_trips: int = 2
         return med.join(dev, keys)
 
     scored = trips.join(robust(route, "route"), route, "left").join(robust(area, "area"), area, "left")
-    use_route = F.col("route_n") >= min_trips
-    typical = F.when(use_route, F.col("route_median")).otherwise(F.col("area_median"))
-    mad = F.when(use_route, F.col("route_mad")).otherwise(F.col("area_mad"))
+    weight = F.col("route_n") / (F.col("route_n") + half_trips)
+    typical = weight * F.col("route_median") + (1 - weight) * F.col("area_median")
+    mad = weight * F.col("route_mad") + (1 - weight) * F.col("area_mad")
     scale = 1.4826 * mad + F.lit(0.5)
     score = (F.col("fare_amount") - typical) / scale
     return (
         scored.select(
             "trip_id", "pickup_location_id", "dropoff_location_id", "time_band", "fare_amount",
             typical.alias("typical_fare"), (1.4826 * mad).alias("fare_spread"),
-            F.when(use_route, "route").otherwise("pickup_zone").alias("basis"),
+            weight.alias("route_weight"),
             score.alias("score"),
         )
         .where(F.abs(F.col("score")) > threshold)

@@ -112,7 +112,7 @@ def null_counts_by_file(raw: DataFrame, columns: list[str] | None = None) -> Dat
 def late_deliveries(raw: DataFrame) -> DataFrame:
     """Per delivery: trips picked up before or after the month its file is named for."""
     month = F.to_date(
-        F.concat(F.regexp_extract("source_file", r"(\d{4}-\d{2})", 1), F.lit("-01"))
+        F.concat(F.nullif(F.regexp_extract("source_file", r"(\d{4}-(?:0[1-9]|1[0-2]))", 1), F.lit("")), F.lit("-01"))
     )
     start = month.cast("timestamp_ntz")
     end = F.add_months(month, 1).cast("timestamp_ntz")

@@ -24,6 +24,7 @@ from .layers_sql import (
     TYPED_BRONZE_TRIPS_SQL,
     ZONES_SQL,
 )
+from ..operators.incremental import mark_literal
 from .warehouse import delivery_times, initial_load, new_warehouse, zone_times
 
 
@@ -37,7 +38,7 @@ def _append_each_delivery(spark: SparkSession, rows: DataFrame, label: str):
     wh = new_warehouse(spark, label)
     for source_file, stamp in _deliveries(rows):
         delivery = rows.where(
-            (F.col("source_file") == source_file) & (F.unix_micros("delivered_at") == stamp)
+            (F.col("source_file") == source_file) & (F.col("delivered_at") == mark_literal(stamp))
         )
         loads.load_bronze_trips(wh, delivery)
     return wh
@@ -87,7 +88,7 @@ def load_silver_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     trips = raw.all_trips(spark, data_dir)
     wh = new_warehouse(spark, "silver")
     for stamp in delivery_times(trips):
-        loads.load_bronze_trips(wh, trips.where(F.unix_micros("delivered_at") == stamp))
+        loads.load_bronze_trips(wh, trips.where(F.col("delivered_at") == mark_literal(stamp)))
         loads.load_silver_trips(wh)
     return wh.read("silver_trips")
 
@@ -122,14 +123,14 @@ LOAD_DIM_LOCATIONS_SQL = STAR_SQL + "\nSELECT * FROM dim_locations"
 
 
 def load_dim_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return initial_load(spark, data_dir, "payments").read("dim_payments")
+    return initial_load(spark, data_dir, "payments", last="dim_payments").read("dim_payments")
 
 
 LOAD_DIM_PAYMENTS_SQL = STAR_SQL + "\nSELECT * FROM dim_payments"
 
 
 def load_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    return initial_load(spark, data_dir, "dates").read("dim_date")
+    return initial_load(spark, data_dir, "dates", last="dim_date").read("dim_date")
 
 
 LOAD_DIM_DATE_SQL = STAR_SQL + "\nSELECT * FROM dim_date"

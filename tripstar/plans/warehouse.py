@@ -128,7 +128,7 @@ def run_deliveries(
     for stamp in delivery_times(raw_trips):
         if stamp <= bronze_mark:
             continue
-        delivery = raw_trips.where(F.unix_micros("delivered_at") == stamp)
+        delivery = raw_trips.where(F.col("delivered_at") == mark_literal(stamp))
         loads.load_bronze_trips(wh, delivery)
         refresh_downstream(wh, zones, zone_stamps, stamp, halt=halt, stamp=stamp)
     return wh
@@ -152,16 +152,18 @@ _BUILT: dict[tuple[str, str], Warehouse] = {}
 
 
 def shared_build(spark: SparkSession, data_dir: str) -> Warehouse:
-    """One finished build per application and input folder, for jobs that only read it.
+    """One build per application and input folder, for jobs that only read it.
+
+    A later call loads the deliveries that have arrived since.
 
     Jobs that change a warehouse (reruns, restarts, rebuilds) make their own.
     """
     key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
     wh = _BUILT.get(key)
     if wh is None or not spark.catalog.tableExists(wh.table("fact_trips")):
-        wh = build(spark, data_dir)
-        _BUILT[key] = wh
-    return wh
+        _BUILT[key] = build(spark, data_dir)
+        return _BUILT[key]
+    return run_deliveries(wh, raw.all_trips(spark, data_dir), raw.zone_rows(spark, data_dir))
 
 
 def rebuild_gold(wh: Warehouse) -> None:
@@ -174,24 +176,26 @@ def rebuild_gold(wh: Warehouse) -> None:
     loads.load_fact_trips(wh)
 
 
-def initial_load(spark: SparkSession, data_dir: str, label: str) -> Warehouse:
-    """A first, full load: all deliveries in one batch per layer.
+def initial_load(spark: SparkSession, data_dir: str, label: str, last: str = "fact_trips") -> Warehouse:
+    """A first, full load: all deliveries in one batch per layer, up to the table ``last``.
 
     On empty tables one run of each load gives the same tables as loading
     deliveries one by one, because every load keeps the newest version.
     """
     wh = new_warehouse(spark, label)
     configure(spark)
-    for stamp_rows in [raw.all_trips(spark, data_dir)]:
-        loads.load_bronze_trips(wh, stamp_rows)
-    loads.load_bronze_zones(wh, raw.zone_rows(spark, data_dir), layers.ZONE_LOAD_TIME)
-    loads.load_silver_zones(wh)
-    loads.load_dim_locations(wh)
+    loads.load_bronze_trips(wh, raw.all_trips(spark, data_dir))
     loads.load_silver_trips(wh)
     silver = wh.read("silver_trips")
-    loads.load_dim_payments(wh, silver)
-    loads.load_dim_date(wh, silver)
-    loads.load_fact_trips(wh)
+    if last in ("dim_payments", "fact_trips"):
+        loads.load_dim_payments(wh, silver)
+    if last in ("dim_date", "fact_trips"):
+        loads.load_dim_date(wh, silver)
+    if last == "fact_trips":
+        loads.load_bronze_zones(wh, raw.zone_rows(spark, data_dir), layers.ZONE_LOAD_TIME)
+        loads.load_silver_zones(wh)
+        loads.load_dim_locations(wh)
+        loads.load_fact_trips(wh)
     return wh
 
 

@@ -8,6 +8,8 @@ bad value never fails a load; columns a layout lacks are filled with NULL.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,26 +33,12 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the files give fewer splits than cores.
-
-    A few large files with few row groups would otherwise leave most cores
-    idle during typing and hashing. Inputs that already split into at least
-    as many tasks as there are cores (any sizeable input) are left as read,
-    without a shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def read_trip_files(spark: SparkSession, path: str) -> DataFrame:
-    """Trip files at a path or glob, keeping only the named trip columns.
+def read_trip_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """Trip files of one schema at paths or globs, keeping only the named trip columns.
 
     Column pruning reaches the Parquet scan: other columns are never read.
     """
-    df = spark.read.parquet(path)
+    df = spark.read.parquet(*paths)
     keep = [c for c in TRIP_COLUMNS + DELIVERY_COLUMNS if c in df.columns]
     return df.select(*keep)
 
@@ -88,14 +76,31 @@ def canonical_trips(df: DataFrame) -> DataFrame:
     return df.select(*cols, *extra)
 
 
+def _canonical_files(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of all trip files at a path, however their columns and types differ.
+
+    Files are read in groups of one schema each, since Parquet readers apply a
+    single schema to all files of a read: a column that one file lacks, or
+    types differently, would be lost or fail. Only file footers are looked at.
+    """
+    whole = spark.read.parquet(path)
+    files = whole.inputFiles()
+    groups: dict[str, list[str]] = {}
+    for file in files if len(files) > 1 else []:
+        groups.setdefault(spark.read.parquet(file).schema.json(), []).append(file)
+    if len(groups) < 2:
+        return canonical_trips(read_trip_files(spark, path))
+    return reduce(DataFrame.unionByName, (canonical_trips(read_trip_files(spark, *group)) for group in groups.values()))
+
+
 def typed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the typed monthly trip files, with their delivery columns."""
-    return canonical_trips(spread(read_trip_files(spark, table_path(data_dir, TYPED_TRIPS))))
+    return _canonical_files(spark, table_path(data_dir, TYPED_TRIPS))
 
 
 def text_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the all-text legacy trip files, coerced to the raw types."""
-    return canonical_trips(spread(read_trip_files(spark, table_path(data_dir, TEXT_TRIPS))))
+    return _canonical_files(spark, table_path(data_dir, TEXT_TRIPS))
 
 
 def all_trips(spark: SparkSession, data_dir: str, with_kind: bool = False) -> DataFrame:

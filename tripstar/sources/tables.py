@@ -61,6 +61,7 @@ class PendingReplacement:
     partition_by: str | None
     affected: list[str]
     created: float
+    sort_by: list[str]
 
     def to_json(self) -> str:
         return json.dumps(self.__dict__)
@@ -201,7 +202,7 @@ def stage_upsert(
     finally:
         source.unpersist()
     pending = PendingReplacement(
-        table=table, path=run, partition_by=part, affected=affected, created=time.time()
+        table=table, path=run, partition_by=part, affected=affected, created=time.time(), sort_by=order
     )
     _write_text(spark, f"{run}/manifest", pending.to_json())
     return pending
@@ -248,7 +249,9 @@ def apply_replacement(
     staged = spark.read.schema(target.schema).parquet(f"{pending.path}/data")
     if pending.partition_by:
         with conf(spark, spark__sql__sources__partitionOverwriteMode="dynamic"):
-            staged.select(*target.columns).write.insertInto(pending.table, overwrite=True)
+            # Large staged files are read in splits of several, so each task sorts again.
+            rows = staged.select(*target.columns).sortWithinPartitions(pending.partition_by, *pending.sort_by)
+            rows.write.insertInto(pending.table, overwrite=True)
         if halt:
             halt("replacing")
         present = set(partition_values(staged, pending.partition_by))

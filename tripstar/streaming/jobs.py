@@ -124,7 +124,7 @@ def warehouse_refresh(
         for stamp in _stamps(batch, "delivered_at"):
             mark = high_water_mark(wh.read("bronze_trips"))
             if stamp > mark:
-                loads.load_bronze_trips(wh, batch.where(F.unix_micros("delivered_at") == stamp))
+                loads.load_bronze_trips(wh, batch.where(F.col("delivered_at") == mark_literal(stamp)))
             refresh_downstream(wh, zones, zone_stamps, stamp, stamp=stamp, catch_up=stamp <= mark)
 
     return _start(trips, sink, checkpoint, f"warehouse_refresh_{wh.prefix}", available_now)
