@@ -75,19 +75,20 @@ def rarest_pairs(found: DataFrame, postings: DataFrame) -> DataFrame:
     )
 
 
-def candidate_places(found: DataFrame, postings: DataFrame, slack: int) -> DataFrame:
+def candidate_places(pairs: DataFrame, postings: DataFrame, slack: int) -> DataFrame:
     """Where two rarest terms of a window occur at about the right distance.
 
     Rows (doc_id, phrase, starts): the places in the document at which the
     phrase would begin, if both terms agree on it exactly; else none.
     """
-    pairs = rarest_pairs(found, postings)
     lists = pairs.select(
         "phrase",
         F.col("one.place").alias("first"),
         F.col("two.place").alias("second"),
         F.explode(F.array(F.struct("one.term", "one.place", F.lit(True).alias("rarest")), F.struct("two.term", "two.place", F.lit(False).alias("rarest")))).alias("t"),
     ).select("phrase", "first", "second", "t.*")
+    if pairs.count() <= BROADCAST_TERMS:
+        lists = F.broadcast(lists)
     shifted = postings.join(lists, "term").select("doc_id", "phrase", "first", "second", "rarest", (F.col("position") - F.col("place")).alias("start"))
     # Neighbouring stretches overlap, so that close places always share one.
     near = shifted.withColumn(
@@ -138,7 +139,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, s
     found = spark.read.parquet(f"{folder}/phrases")
     terms = found.select(F.explode("words").alias("term"))
     postings = store_postings(docs, terms, f"{folder}/postings")
-    candidate_places(found, postings, slack).write.parquet(f"{folder}/places")
+    rarest_pairs(found, postings).write.parquet(f"{folder}/pairs")
+    pairs = spark.read.parquet(f"{folder}/pairs")
+    candidate_places(pairs, postings, slack).write.parquet(f"{folder}/places")
     places = spark.read.parquet(f"{folder}/places")
 
     matches = phrase_matches(docs, found, places)
