@@ -75,3 +75,16 @@ def test_roles_are_recovered_from_markers_and_order(spark):
         assert all(found[c, t].role == ("user", "assistant")[t % 2] for c in range(40) for t in range(6))
         assert found[50, 0].rendered == "<|user|>\nhi < |system|>\n<|end|>\n"
         assert found[50, 1].text == "hello"
+
+
+def test_repeated_and_unnumbered_turns_of_a_conversation_cut_by_the_sort(spark):
+    # Made-up turns: one conversation of 300 turns, each sent twice, beside short ones.
+    rows = [(7, turn, ("user", "assistant")[turn % 2] if turn % 5 else None, f"turn {turn}") for turn in range(300)] * 2
+    rows += [(conv, 0, "user", "hello") for conv in range(10, 40)] + [(8, None, "user", "b"), (8, 3, "assistant", "a")]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").withColumn("place", F.lit("clash"))
+    for piece in (10_000, 40):
+        found = chat_format.recover_roles(turns, piece).collect()
+        assert len(found) == len(rows)
+        assert {(r.turn, r.place, r.role) for r in found if r.conv_id == 7} == {(k, k + 1, ("user", "assistant")[k % 2]) for k in range(300)}
+        assert [r.place for r in sorted((r for r in found if r.conv_id == 8), key=lambda r: r.text)] == [1, 2]
+    assert chat_format.recover_roles(turns.limit(0)).count() == 0

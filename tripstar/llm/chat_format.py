@@ -15,6 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..session import new_workspace
 
@@ -26,8 +27,10 @@ MARKERS = {
 }
 # A marker is right nearly always; this is the share of turns with a wrong one.
 WRONG_MARKER = 0.02
-# Turns decoded together. Longer conversations are decoded piece by piece.
+# Conversations with more turns are decoded piece by piece.
 PIECE_TURNS = 10_000
+# What tells the turns of all conversations apart.
+KEY = ("conv_id", "turn", "marker", "digest")
 _PREFIX = r"^\s*(?:<\|?|\[|#{1,4}\s*|\*\*)?([A-Za-z]{1,12})(?:\|?>|\]|\*\*)?\s*(?::|\n)\s*"
 
 
@@ -50,11 +53,11 @@ def observed_turns(turns: DataFrame) -> DataFrame:
     return turns.select(
         "conv_id",
         "turn",
-        _named_role(F.col("role")).alias("column_role"),
-        prefix.alias("prefix_role"),
-        body.alias("body"),
+        F.coalesce(_named_role(F.col("role")), prefix).alias("marker"),
+        F.xxhash64(body).alias("digest"),
         (length * 4 + asks * 2 + structured).alias("features"),
-    ).withColumn("marker", F.coalesce("column_role", "prefix_role"))
+        body.alias("body"),
+    )
 
 
 def learn(placed: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -95,30 +98,107 @@ def best_paths(seen: np.ndarray, step: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return score, back
 
 
-def recover_roles(turns: DataFrame, piece_turns: int = PIECE_TURNS) -> DataFrame:
-    """Every turn in order with its recovered role and its canonical rendering.
+def in_order(observed: DataFrame, folder: str) -> DataFrame:
+    """Distinct turns, without their texts, with ``place``, the marker ``before`` and the ``total`` of turns.
 
-    ``turns`` needs conv_id, turn, role and text; other columns are ignored.
-    Returns conv_id, turn, place (1, 2, ... within the conversation), role,
-    text without its speaker marker, and rendered. Turns are ordered by turn
-    (nulls last), then by role and text, so repeated turn numbers give a
-    defined result. All rows are kept; turns without conv_id form one conversation, a
-    null text an empty turn. Conversations of any length are cut into pieces of
-    ``piece_turns`` turns that are decoded apart and joined at their best ends.
+    The turns of all conversations are sorted together, so a very long
+    conversation spreads over many tasks. Its parts are then put in line by
+    their sizes; there are no more such parts than twice the tasks of the sort.
+    """
+    order = [F.col("conv_id").asc(), F.col("turn").asc_nulls_last(), F.col("marker").asc(), F.col("digest").asc()]
+    distinct = observed.select(*KEY, "features").distinct()
+    distinct.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("at", F.monotonically_increasing_id()).write.parquet(f"{folder}/sorted")
+    # The upper bits of ``at`` number the tasks of the sort.
+    turns = observed.sparkSession.read.parquet(f"{folder}/sorted").withColumn("part", F.shiftright("at", 33))
+
+    parts = turns.groupBy("conv_id", "part").agg(F.count("*").alias("n"), F.max_by("marker", "at").alias("last"))
+    whole = Window.partitionBy("conv_id")
+    so_far = whole.orderBy("part")
+    cut = (
+        parts.withColumn("parts", F.count("*").over(whole))
+        .withColumn("all", F.sum("n").over(whole))
+        .withColumn("earlier", F.sum("n").over(so_far) - F.col("n"))
+        .withColumn("last_before", F.lag("last").over(so_far))
+        .where("parts > 1")
+        .select(F.col("conv_id").alias("cut_id"), F.col("part").alias("cut_part"), "all", "earlier", "last_before")
+    )
+    own = Window.partitionBy("conv_id", "part")
+    placed = turns.select(
+        *KEY,
+        "features",
+        "part",
+        F.row_number().over(own.orderBy("at")).alias("row"),
+        F.lag("marker").over(own.orderBy("at")).alias("marker_before"),
+        F.count("*").over(own).alias("rows"),
+    ).join(F.broadcast(cut), F.expr("conv_id <=> cut_id and part = cut_part"), "left")
+    placed.select(
+        *KEY,
+        "features",
+        (F.col("row") + F.coalesce("earlier", F.lit(0))).alias("place"),
+        F.when(F.col("row") == 1, F.col("last_before")).otherwise(F.col("marker_before")).alias("before"),
+        F.coalesce("all", "rows").alias("total"),
+    ).write.parquet(f"{folder}/placed")
+    return observed.sparkSession.read.parquet(f"{folder}/placed")
+
+
+def likeliest_roles(place: np.ndarray, seen: np.ndarray, start: np.ndarray, step: np.ndarray) -> np.ndarray:
+    """Viterbi over many whole conversations at once: the role number of each turn.
+
+    ``place`` counts the turns of each conversation from 1; ``seen`` has their emissions.
     """
-    spark = turns.sparkSession
-    folder = new_workspace(spark, "chat-format")
-    order = Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_last(), "marker", "body")
-    observed_turns(turns).withColumn("place", F.row_number().over(order)).withColumn("before", F.lag("marker").over(order)).withColumn(
-        "piece", F.floor((F.col("place") - 1) / piece_turns)
-    ).write.parquet(f"{folder}/turns")
-    placed = spark.read.parquet(f"{folder}/turns")
-    start, step, shape = learn(placed)
+    firsts = np.flatnonzero(place == 1)
+    lengths = np.diff(np.append(firsts, len(place)))
+    longest_first = np.argsort(-lengths, kind="stable")
+    firsts, lengths = firsts[longest_first], lengths[longest_first]
+    # How many conversations have a turn 0, 1, 2, ...
+    running = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)), "left")
+    score = start + seen[firsts]
+    back = np.zeros((len(place), 3), np.int8)
+    for k, n in enumerate(running[1:], start=1):
+        ways = score[:n, :, None] + step
+        back[firsts[:n] + k] = ways.argmax(1)
+        score[:n] = ways.max(1) + seen[firsts[:n] + k]
+    roles, role = np.zeros(len(place), np.int8), score.argmax(1)
+    for k in range(len(running) - 1, -1, -1):
+        at = firsts[: running[k]] + k
+        roles[at] = role[: running[k]]
+        role[: running[k]] = back[at, roles[at]]
+    return roles
+
+
+def decode_whole(placed: DataFrame, model: tuple[np.ndarray, np.ndarray, np.ndarray]) -> DataFrame:
+    """Roles of the turns of conversations that fit into memory, many at a time."""
+    start, step, shape = model
+
+    def solve(rows: pd.DataFrame) -> pd.DataFrame:
+        roles = likeliest_roles(rows["place"].to_numpy(), emissions(rows["marker"], rows["features"], shape), start, step)
+        return rows[[*KEY, "place"]].assign(role=np.array(ROLES, object)[roles])
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = None
+        for frame in frames:
+            frame = frame if held is None else pd.concat([held, frame], ignore_index=True)
+            # The last conversation may go on in the next batch.
+            firsts = np.flatnonzero(frame["place"].to_numpy() == 1)
+            if len(firsts) > 1:
+                yield solve(frame.iloc[: firsts[-1]])
+                frame = frame.iloc[firsts[-1] :]
+            held = frame
+        if held is not None and len(held):
+            yield solve(held)
+
+    return placed.repartition("conv_id").sortWithinPartitions("conv_id", "place").mapInPandas(run, _roles_schema(placed))
+
+
+def decode_pieces(placed: DataFrame, model: tuple[np.ndarray, np.ndarray, np.ndarray], piece_turns: int) -> DataFrame:
+    """Roles of the turns of long conversations: pieces are decoded apart and joined at their best ends."""
+    start, step, shape = model
+    placed = placed.withColumn("piece", F.floor((F.col("place") - 1) / piece_turns))
 
     def ends(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("place")
         score, _ = best_paths(emissions(rows["marker"], rows["features"], shape), step)
-        return pd.DataFrame({"conv_id": [rows["conv_id"].iloc[0]], "piece": [rows["piece"].iloc[0]], "scores": [score.ravel()]})
+        return pd.DataFrame({"conv_id": rows["conv_id"].iloc[:1], "piece": rows["piece"].iloc[:1], "scores": [score.ravel()]})
 
     def join_pieces(rows: pd.DataFrame) -> pd.DataFrame:
         """The first and last role of every piece on the best path through all of them."""
@@ -148,14 +228,42 @@ def recover_roles(turns: DataFrame, piece_turns: int = PIECE_TURNS) -> DataFrame
         for k in range(len(rows) - 1, 0, -1):
             role = int(back[k, first, role])
             path.append(role)
-        return rows[["conv_id", "turn", "place", "body"]].assign(role=[ROLES[r] for r in path[::-1]])
+        return rows[[*KEY, "place"]].assign(role=[ROLES[r] for r in path[::-1]])
 
     seen = placed.select("conv_id", "piece", "place", "marker", "features")
     scores = seen.groupBy("conv_id", "piece").applyInPandas(ends, "conv_id long, piece long, scores array<double>")
     chosen = scores.groupBy("conv_id").applyInPandas(join_pieces, "conv_id long, piece long, first int, last int")
     ready = placed.alias("p").join(chosen.alias("c"), F.expr("p.conv_id <=> c.conv_id and p.piece = c.piece")).select("p.*", "first", "last")
-    roles = ready.groupBy("conv_id", "piece").applyInPandas(decode, "conv_id long, turn long, place long, body string, role string")
-    return roles.select("conv_id", "turn", "place", "role", F.col("body").alias("text"), render(F.col("role"), F.col("body")).alias("rendered"))
+    return ready.groupBy("conv_id", "piece").applyInPandas(decode, _roles_schema(placed))
+
+
+def _roles_schema(placed: DataFrame) -> T.StructType:
+    return T.StructType([*(placed.schema[name] for name in (*KEY, "place")), T.StructField("role", T.StringType())])
+
+
+def recover_roles(turns: DataFrame, piece_turns: int = PIECE_TURNS) -> DataFrame:
+    """Every turn with its place, its recovered role and its canonical rendering.
+
+    ``turns`` needs conv_id, turn, role and text; other columns are ignored.
+    Returns conv_id, turn, place (1, 2, ... within the conversation), role,
+    text without its speaker marker, and rendered. Turns are ordered by turn
+    (nulls last), then by marker and a hash of the text, so different turns
+    with one number have a defined order. All rows are kept; repeated rows are
+    one turn and share its place and role. Turns without conv_id form one
+    conversation, a null text an empty turn. Conversations of any length are
+    decoded whole, those of more than ``piece_turns`` turns in pieces.
+    """
+    observed = observed_turns(turns)
+    placed = in_order(observed, new_workspace(turns.sparkSession, "chat-format"))
+    model = learn(placed)
+    short = F.col("total") <= piece_turns
+    roles = decode_whole(placed.where(short), model)
+    if not placed.where(~short).isEmpty():
+        roles = roles.union(decode_pieces(placed.where(~short), model, piece_turns))
+    same = F.expr(" and ".join(f"t.{name} <=> r.{name}" for name in KEY))
+    return observed.alias("t").join(roles.alias("r"), same).select(
+        "t.conv_id", "t.turn", "r.place", "r.role", F.col("t.body").alias("text"), render(F.col("r.role"), F.col("t.body")).alias("rendered")
+    )
 
 
 def render(role: Column, text: Column) -> Column:
