@@ -29,6 +29,8 @@ LANDMARKS = 320
 # Labelled documents that training reads at most, of either label.
 TRAINING_DOCS = 2_000
 THRESHOLD = 0.7
+# Words whose subsequences are held in memory at a time.
+BLOCK_WORDS = 5_000
 
 _STEPS = [(0, *rest) for rest in itertools.combinations(range(1, SPAN), SUBSEQUENCE - 1)]
 _LETTER = np.zeros(256, bool)
@@ -99,10 +101,25 @@ def subsequences(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Subs
 
 
 def margins(weights: np.ndarray, found: Subsequences, count: int) -> np.ndarray:
-    """The machine's decision value of each word."""
+    """The decision values of ``count`` words with these subsequences."""
     return np.bincount(found.word, found.weight * weights[found.bucket], count) + weights[-1]
 
 
+def blocks(words: wh.Words, chosen: np.ndarray) -> Iterator[tuple[slice, Subsequences]]:
+    """The subsequences of chosen words, block by block, with the block's place among them."""
+    for at in range(0, len(chosen), BLOCK_WORDS):
+        few = chosen[at : at + BLOCK_WORDS]
+        yield slice(at, at + len(few)), subsequences(words.data, words.starts[few], words.ends[few])
+
+
+def word_margins(weights: np.ndarray, words: wh.Words, chosen: np.ndarray) -> np.ndarray:
+    """The machine's decision value of each chosen word."""
+    values = np.empty(len(chosen))
+    for place, found in blocks(words, chosen):
+        values[place] = margins(weights, found, place.stop - place.start)
+    return values
+
+
 def two_best(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The two highest word margins of each text; ``_NOTHING`` where it has fewer words."""
     best = np.full((len(bounds) - 1, 2), _NOTHING)
@@ -122,12 +139,7 @@ def score_texts(texts: pa.Array, model: Model) -> np.ndarray:
     """Probability that each text is toxic."""
     words = join_spelled(wh.hash_words(texts, lower=True))
     _, firsts, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
-    values = np.empty(len(firsts))
-    for at in range(0, len(firsts), 20_000):
-        few = firsts[at : at + 20_000]
-        values[at : at + len(few)] = margins(
-            model.weights, subsequences(words.data, words.starts[few], words.ends[few]), len(few)
-        )
+    values = word_margins(model.weights, words, firsts)
     return _probability(model.curve, two_best(values[inverse], words.bounds))
 
 
@@ -176,21 +188,22 @@ def train(texts: list[str | None], toxic: np.ndarray) -> Model:
     labels = toxic[~turn]
     _, firsts, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
     owner = np.repeat(np.arange(len(labels)), np.diff(words.bounds))
-    pairs = np.unique(np.stack([inverse, owner]), axis=1)
+    pairs = np.stack(np.divmod(np.unique(inverse * len(labels) + owner), len(labels)))
     in_toxic = np.bincount(pairs[0], labels[pairs[1]], len(firsts))
     in_clean = np.bincount(pairs[0], ~labels[pairs[1]], len(firsts))
-    found = subsequences(words.data, words.starts[firsts], words.ends[firsts])
 
     # First guess: subsequences that speak for the label, by their odds.
     odds = np.zeros(BUCKETS + 1, np.float32)
-    up = np.bincount(found.bucket, in_toxic[found.word], BUCKETS) / max(1, labels.sum())
-    down = np.bincount(found.bucket, in_clean[found.word], BUCKETS) / max(1, (~labels).sum())
-    odds[:-1] = np.log((up + 0.002) / (down + 0.002))
+    up, down = np.zeros(BUCKETS), np.zeros(BUCKETS)
+    for place, found in blocks(words, firsts):
+        up += np.bincount(found.bucket, in_toxic[place][found.word], BUCKETS)
+        down += np.bincount(found.bucket, in_clean[place][found.word], BUCKETS)
+    odds[:-1] = np.log((up / max(1, labels.sum()) + 0.002) / (down / max(1, (~labels).sum()) + 0.002))
     weights = odds
     rng = np.random.default_rng(0)
     clean = np.flatnonzero(in_clean > 0)
     for _ in range(5):
-        values = margins(weights, found, len(firsts))
+        values = word_margins(weights, words, firsts)
         values[in_clean > 0] -= 1e6
         proof = _witnesses(values, pairs, labels)
         proof, seen = np.unique(proof, return_counts=True)
@@ -201,11 +214,13 @@ def train(texts: list[str | None], toxic: np.ndarray) -> Model:
         chosen = np.concatenate([proof, against])
         label = np.concatenate([np.ones(len(proof)), -np.ones(len(against))])
         worth = np.concatenate([np.minimum(seen, 20) * len(against) / max(1, np.minimum(seen, 20).sum()), np.ones(len(against))])
-        weights = _machine(found, len(firsts), marks, chosen, label, worth)
+        used = np.unique(np.concatenate([marks, chosen]))
+        found = subsequences(words.data, words.starts[firsts[used]], words.ends[firsts[used]])
+        weights = _machine(found, len(used), np.searchsorted(used, marks), np.searchsorted(used, chosen), label, worth)
     model = Model(weights, np.zeros(3))
     held = join_spelled(wh.hash_words(column.filter(pa.array(turn)), lower=True))
     _, firsts, inverse = np.unique(held.hashes, return_index=True, return_inverse=True)
-    values = margins(weights, subsequences(held.data, held.starts[firsts], held.ends[firsts]), len(firsts))
+    values = word_margins(weights, held, firsts)
     best = two_best(values[inverse], held.bounds)
     return model._replace(curve=_newton(best, np.where(toxic[turn], 1.0, -1.0), 0.05, "logistic", np.ones(len(best))))
 
