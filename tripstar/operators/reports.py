@@ -298,12 +298,13 @@ def trip_revision_summary(clean: DataFrame) -> DataFrame:
     per_trip = clean.groupBy("trip_id").agg(
         F.first(tf.month_label(F.col("pickup_datetime"))).alias("pickup_month"),
         F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("ingestion_ts").alias("deliveries"),
-        (F.count_distinct("total_amount") + F.max(F.col("total_amount").isNull().cast("int"))).alias("totals"),
+        (F.min("ingestion_ts") < F.max("ingestion_ts")).alias("redelivered"),
+        # A missing amount beside a known one is a change too.
+        ((F.min("total_amount") < F.max("total_amount")) | F.count("total_amount").between(1, F.count(F.lit(1)) - 1)).alias("changed"),
     )
     return per_trip.groupBy("pickup_month").agg(
         F.count(F.lit(1)).alias("trips"),
-        _count_if(F.col("deliveries") > 1).alias("multi_delivery_trips"),
-        _count_if(F.col("totals") > 1).alias("amount_changed_trips"),
+        _count_if(F.col("redelivered")).alias("multi_delivery_trips"),
+        _count_if(F.col("changed")).alias("amount_changed_trips"),
         (F.sum("rows") - F.count(F.lit(1))).cast("bigint").alias("extra_rows"),
     )
