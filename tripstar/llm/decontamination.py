@@ -19,6 +19,8 @@ WINDOW = 10
 SLACK = 3
 # Terms of a benchmark up to which its vocabulary is sent to every executor.
 BROADCAST_TERMS = 500_000
+# Ids of documents up to which they are sent to every executor (8 bytes each).
+BROADCAST_IDS = 2_000_000
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Letters, digits and everything beyond ASCII, once A-Z are lower case.
@@ -88,6 +90,10 @@ def candidate_places(pairs: DataFrame, postings: DataFrame, slack: int) -> DataF
         F.explode(F.array(F.struct("one.term", "one.place", F.lit(True).alias("rarest")), F.struct("two.term", "two.place", F.lit(False).alias("rarest")))).alias("t"),
     ).select("phrase", "first", "second", "t.*")
     if pairs.count() <= BROADCAST_TERMS:
+        # Only postings of rare terms move, once, to their document's task;
+        # there they meet the pairs, which are many for each posting.
+        rare = F.broadcast(lists.select("term").distinct())
+        postings = postings.join(rare, "term", "left_semi").repartition("doc_id")
         lists = F.broadcast(lists)
     shifted = postings.join(lists, "term").select("doc_id", "phrase", "first", "second", "rarest", (F.col("position") - F.col("place")).alias("start"))
     # Neighbouring stretches overlap, so that close places always share one.
@@ -108,17 +114,25 @@ def candidate_places(pairs: DataFrame, postings: DataFrame, slack: int) -> DataF
 def phrase_matches(docs: DataFrame, found: DataFrame, places: DataFrame) -> DataFrame:
     """Rows (doc_id, phrase, start, width): windows that occur word for word, at that word."""
     starts = places.select("doc_id", "phrase", F.explode("starts").alias("begin")).distinct()
-    texts = docs.join(starts.select("doc_id").distinct(), "doc_id", "left_semi").select(
-        "doc_id", words_of(F.translate("text", UPPER, LOWER)).alias("text_words")
-    )
-    gathered = starts.groupBy("doc_id", "phrase").agg(F.collect_list("begin").alias("begins")).join(found, "phrase")
+    phrase_begins = starts.groupBy("doc_id", "phrase").agg(F.collect_list("begin").alias("begins"))
+    gathered = phrase_begins.groupBy("doc_id").agg(F.collect_list(F.struct("phrase", "begins")).alias("candidates"))
+    ids = starts.select("doc_id").distinct()
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    texts = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi")
+    # Texts are split after the join, since their words take several times the room.
+    split = texts.join(gathered, "doc_id").select("doc_id", "candidates", words_of(F.translate("text", UPPER, LOWER)).alias("text_words"))
     same = """
         flatten(transform(begins, b -> transform(
             filter(sequence(0, size(words) - width), s ->
                 b + s >= 0 and slice(text_words, b + s + 1, width) = slice(words, s + 1, width)),
             s -> b + s)))
     """
-    return gathered.join(texts, "doc_id").select("doc_id", "phrase", "item_ids", "width", F.explode(F.array_distinct(F.expr(same))).alias("start"))
+    return (
+        split.select("doc_id", "text_words", F.inline("candidates"))
+        .join(found, "phrase")
+        .select("doc_id", "phrase", "item_ids", "width", F.explode(F.array_distinct(F.expr(same))).alias("start"))
+    )
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, slack: int = SLACK) -> DataFrame:
