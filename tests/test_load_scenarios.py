@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tripstar.plans import loads
-from tripstar.plans.warehouse import new_warehouse
+from tripstar.plans.warehouse import new_warehouse, run_deliveries
 from tripstar.sources.raw import canonical_trips
 
 UTC = dt.timezone.utc
@@ -89,3 +89,20 @@ def test_upsert_can_skip_unchanged_rows(spark):
     assert upsert(wh, "silver_trips", newer, "trip_id", skip_unchanged=True)
     rows = wh.read("silver_trips").collect()
     assert len(rows) == 1 and rows[0].total_amount == 25.0
+
+
+def test_deliveries_sharing_a_time_or_landing_late_are_loaded_once(spark):
+    wh = new_warehouse(spark, "scenario-late")
+    other = (1, dt.datetime(2024, 1, 4, 9, 0), dt.datetime(2024, 1, 4, 9, 5), 10, 11)
+    newest = _rows(spark, [(*RIDE, 1.0, 25.0, T1)])
+    same_time = _rows(spark, [(*other, 2.0, 7.0, T1)]).withColumn("source_file", F.lit("second.parquet"))
+    # Lands last with the oldest stamp: an old version of the first ride, and a new one.
+    third = (1, dt.datetime(2024, 1, 5, 9, 0), dt.datetime(2024, 1, 5, 9, 5), 12, 13)
+    late = _rows(spark, [(*RIDE, 1.0, 20.0, T0), (*third, 2.0, 9.0, T0)])
+    landed = newest
+    for delivery in (None, same_time, late, None):
+        landed = landed if delivery is None else landed.unionByName(delivery)
+        run_deliveries(wh, landed, None)
+    assert wh.read("bronze_trips").count() == 4
+    assert sorted(r.total_amount for r in wh.read("silver_trips").collect()) == [7.0, 9.0, 25.0]
+    assert sorted(r.total_amount for r in wh.read("fact_trips").collect()) == [7.0, 9.0, 25.0]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import functions as tf
-from ..schemas import BRONZE_TRIPS, TIME_COLUMNS, TRIP_COLUMNS
+from ..schemas import BRONZE_TRIPS, DELIVERY_KEY, TIME_COLUMNS, TRIP_COLUMNS
 
 PICKUP, DROPOFF = TIME_COLUMNS
 
@@ -24,14 +24,21 @@ def bad_times() -> Column:
     return F.col(PICKUP).isNull() | F.col(DROPOFF).isNull() | (F.col(DROPOFF) < F.col(PICKUP))
 
 
-def to_bronze(raw: DataFrame, ingestion_ts: Column | None = None) -> DataFrame:
+def delivery_key() -> Column:
+    """Names a delivery: its landing time in epoch microseconds, then the hashed file name."""
+    stamp = F.coalesce(F.unix_micros("delivered_at"), F.lit(0)).cast("string")
+    return F.concat_ws("-", stamp, F.md5(F.coalesce("source_file", F.lit("")))).alias(DELIVERY_KEY)
+
+
+def to_bronze(raw: DataFrame, ingestion_ts: Column | None = None, with_delivery: bool = False) -> DataFrame:
     """Bronze rows of canonical raw trips (see ``sources.raw.canonical_trips``).
 
     Rows with a missing time or pickup after dropoff are dropped; every other
     row is kept, repeats included. ``trip_id`` hashes vendor, both times and
     both zones; the flag defaults to 'Unknown'; times become UTC instants with
     the same wall-clock value; ``ingestion_ts`` is the delivery time unless a
-    load time is given. A narrow, shuffle-free projection.
+    load time is given. ``with_delivery`` adds the delivery's key. A narrow,
+    shuffle-free projection.
     """
     stamp = F.col("delivered_at") if ingestion_ts is None else ingestion_ts
     kept = raw.where(valid_times())
@@ -53,4 +60,4 @@ def to_bronze(raw: DataFrame, ingestion_ts: Column | None = None) -> DataFrame:
             assert name in TRIP_COLUMNS
             expr = F.col(name).cast(field.dataType)
         out.append(expr.alias(name))
-    return kept.select(*out)
+    return kept.select(*out, *([delivery_key()] if with_delivery else []))

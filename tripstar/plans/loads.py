@@ -32,7 +32,7 @@ from ..operators import quality
 from ..operators import silver as silver_ops
 from ..operators.incremental import high_water_mark, mark_literal, since
 from ..sources.catalog import Warehouse
-from ..sources.tables import append, partition_values, upsert
+from ..sources.tables import append, partition_values, put_partitions, upsert
 
 Halt = Callable[[str], None]
 
@@ -44,7 +44,12 @@ def load_bronze_trips(wh: Warehouse, raw_rows: DataFrame, ingestion_ts: Column |
     delivery time unless a load time is given. Loading a file twice appends it
     twice. No shuffle: scan, project, filter and write in one stage.
     """
-    append(bronze_ops.to_bronze(raw_rows, ingestion_ts), wh.table("bronze_trips"))
+    append(bronze_ops.to_bronze(raw_rows, ingestion_ts, with_delivery=True), wh.table("bronze_trips"))
+
+
+def put_bronze_trips(wh: Warehouse, raw_rows: DataFrame) -> None:
+    """Load whole deliveries into bronze so that a repeated attempt never doubles their rows."""
+    put_partitions(bronze_ops.to_bronze(raw_rows, with_delivery=True), wh.table("bronze_trips"))
 
 
 def load_bronze_zones(wh: Warehouse, zones: DataFrame, load_time: dt.datetime | None = None) -> None:
@@ -57,14 +62,20 @@ def load_bronze_zones(wh: Warehouse, zones: DataFrame, load_time: dt.datetime |
     append(zones.withColumn("ingestion_ts", F.coalesce(F.col("ingestion_ts"), stamp)), wh.table("bronze_zones"))
 
 
-def load_silver_trips(wh: Warehouse, halt: Halt | None = None) -> int:
+def _from_mark(mark: int, replay_from: int | None) -> int:
+    return mark if replay_from is None else min(mark, replay_from)
+
+
+def load_silver_trips(wh: Warehouse, halt: Halt | None = None, replay_from: int | None = None) -> int:
     """Clean bronze rows at or after silver's mark, keep the newest per trip and upsert.
 
-    Returns silver's mark before the load, from which the rows this load wrote
+    After a delivery that landed late, ``replay_from`` is its stamp: all rows
+    since then are read again, so a newer version of a trip still wins.
+    Returns the mark that the load read from, from which the rows this load wrote
     can be read back (see :func:`silver_batch`).
     """
     silver = wh.read("silver_trips")
-    mark = high_water_mark(silver.where(F.col("ingestion_date") >= _latest_date(silver)))
+    mark = _from_mark(high_water_mark(silver.where(F.col("ingestion_date") >= _latest_date(silver))), replay_from)
     batch = silver_ops.latest_trips(
         silver_ops.clean_trips(since(wh.read("bronze_trips"), mark, inclusive=True))
     )
@@ -129,14 +140,14 @@ def load_dim_date(wh: Warehouse, trips: DataFrame) -> None:
     append(gold_ops.calendar_rows(dates), wh.table("dim_date"))
 
 
-def load_fact_trips(wh: Warehouse, halt: Halt | None = None) -> None:
+def load_fact_trips(wh: Warehouse, halt: Halt | None = None, replay_from: int | None = None) -> None:
     """Resolve keys for silver rows at or after the fact's mark and upsert on trip_key.
 
     The fact is partitioned by ``ingestion_date`` and each partition is sorted
-    by the two location keys.
+    by the two location keys. ``replay_from`` is as in :func:`load_silver_trips`.
     """
     fact = wh.read("fact_trips")
-    mark = high_water_mark(fact.where(F.col("ingestion_date") >= _latest_date(fact)))
+    mark = _from_mark(high_water_mark(fact.where(F.col("ingestion_date") >= _latest_date(fact))), replay_from)
     trips = silver_batch(wh, mark)
     rows = gold_ops.fact_rows(
         trips, wh.read("dim_date"), wh.read("dim_locations"), wh.read("dim_payments")

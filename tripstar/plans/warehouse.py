@@ -1,6 +1,6 @@
 """Running the warehouse: deliveries in arrival order through all seven loads.
 
-A run per delivery time loads bronze, then the zone deliveries stamped by then
+A run per delivery (a file and its landing time) loads bronze, then the zone deliveries stamped by then
 (bronze, silver, location dimension), silver trips, the payment and date
 dimensions, and the fact, each by its own high-water mark. Progress lives in
 the tables themselves: a restart skips deliveries bronze already holds,
@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import quality
+from ..operators.bronze import delivery_key
 from ..operators.incremental import high_water_mark, mark_literal
 from ..session import configure, new_workspace
 from ..sources import raw
 from ..sources.catalog import GOLD_TABLES, Warehouse
-from ..sources.tables import LoadInterrupted, recover
+from ..sources.tables import LoadInterrupted, close_replay, open_replay, open_replays, recover
 from . import layers, loads
 from .layers_sql import STAR_SQL
 
@@ -53,6 +54,12 @@ def delivery_times(raw_trips: DataFrame) -> list[int]:
     return sorted(r.t for r in rows if r.t is not None)
 
 
+def deliveries(raw_trips: DataFrame) -> list[tuple[int, str, str | None]]:
+    """(landing time in epoch microseconds, key, source_file) per delivery, in arrival order."""
+    rows = raw_trips.select(F.unix_micros("delivered_at").alias("t"), delivery_key().alias("key"), "source_file").distinct()
+    return sorted(((r.t, r.key, r.source_file) for r in rows.collect() if r.t is not None), key=lambda d: d[:2])
+
+
 def _halt_for(halt: HaltAt | None, stamp: int, table: str):
     if halt is None or _micros(halt.delivery) != stamp or halt.table != table:
         return None
@@ -79,6 +86,7 @@ def refresh_downstream(
     stamp: int | None = None,
     catch_up: bool = False,
     quarantine: bool = False,
+    replay_from: int | None = None,
 ) -> None:
     """Every load after bronze, for the deliveries bronze holds up to ``cutoff``.
 
@@ -97,13 +105,53 @@ def refresh_downstream(
     if due or catch_up:
         loads.load_silver_zones(wh)
         loads.load_dim_locations(wh)
-    silver_mark = loads.load_silver_trips(wh, halt=_halt_for(halt, stamp, "silver"))
+    silver_mark = loads.load_silver_trips(wh, halt=_halt_for(halt, stamp, "silver"), replay_from=replay_from)
     if quarantine:
         loads.load_quarantine(wh)
     batch = loads.silver_batch(wh, silver_mark)
     loads.load_dim_payments(wh, batch)
     loads.load_dim_date(wh, batch)
-    loads.load_fact_trips(wh, halt=_halt_for(halt, stamp, "fact"))
+    loads.load_fact_trips(wh, halt=_halt_for(halt, stamp, "fact"), replay_from=replay_from)
+
+
+def load_delivery(
+    wh: Warehouse,
+    rows: DataFrame,
+    delivery: tuple[int, str, str | None],
+    zones: DataFrame | None,
+    zone_stamps: list[int],
+    halt: HaltAt | None = None,
+) -> None:
+    """Run every load for one delivery of ``rows`` that bronze lacks.
+
+    One that landed after later-stamped ones is noted first, so that a restart
+    knows from where silver and the fact must read again.
+    """
+    stamp, key, source_file = delivery
+    late = stamp < newest_stamp(wh.deliveries())
+    if late:
+        open_replay(wh, key, stamp)
+    same_file = F.col("source_file").eqNullSafe(F.lit(source_file))
+    loads.put_bronze_trips(wh, rows.where((F.col("delivered_at") == mark_literal(stamp)) & same_file))
+    refresh_downstream(wh, zones, zone_stamps, stamp, halt=halt, stamp=stamp, replay_from=stamp if late else None)
+    if late:
+        close_replay(wh, key)
+
+
+def newest_stamp(keys: set[str]) -> int:
+    """The latest landing time among delivery keys; 0 if there is none."""
+    return max((int(key.rsplit("-", 1)[0]) for key in keys), default=0)
+
+
+def catch_up(wh: Warehouse, zones: DataFrame | None, zone_stamps: list[int]) -> None:
+    """After a restart: finish the later loads of whatever bronze holds."""
+    recover(wh)
+    replays = open_replays(wh)
+    newest = newest_stamp(wh.deliveries())
+    if newest:
+        refresh_downstream(wh, zones, zone_stamps, newest, catch_up=True, replay_from=min(replays.values(), default=None))
+    for key in replays.keys() & wh.deliveries():
+        close_replay(wh, key)
 
 
 def run_deliveries(
@@ -116,21 +164,16 @@ def run_deliveries(
 
     ``raw_trips`` are canonical raw rows with their delivery columns;
     ``zones`` are zone reference rows (unstamped ones are left for a later
-    explicit zone load). Deliveries sharing one time are appended together,
-    as one atomic batch.
+    explicit zone load). A delivery is known by its file and landing time, so
+    one that lands late, or shares its time with another, is loaded too.
     """
     wh.setup()
-    recover(wh)
     zone_stamps = zone_times(zones) if zones is not None else []
-    bronze_mark = high_water_mark(wh.read("bronze_trips"))
-    if bronze_mark:
-        refresh_downstream(wh, zones, zone_stamps, bronze_mark, catch_up=True)
-    for stamp in delivery_times(raw_trips):
-        if stamp <= bronze_mark:
-            continue
-        delivery = raw_trips.where(F.col("delivered_at") == mark_literal(stamp))
-        loads.load_bronze_trips(wh, delivery)
-        refresh_downstream(wh, zones, zone_stamps, stamp, halt=halt, stamp=stamp)
+    catch_up(wh, zones, zone_stamps)
+    loaded = wh.deliveries()
+    for delivery in deliveries(raw_trips):
+        if delivery[1] not in loaded:
+            load_delivery(wh, raw_trips, delivery, zones, zone_stamps, halt)
     return wh
 
 

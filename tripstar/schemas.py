@@ -40,6 +40,8 @@ DOUBLE_COLUMNS = [
 ]
 # Columns that say which delivery a raw row came with.
 DELIVERY_COLUMNS = ["source_file", "delivered_at"]
+# Partition column of bronze trips: which delivery (file and landing time) brought a row.
+DELIVERY_KEY = "delivery"
 
 
 _TYPES = {
@@ -78,6 +80,8 @@ BRONZE_TRIPS = _struct(
     "trip_type double, congestion_surcharge double, cbd_congestion_fee double, "
     "ingestion_ts timestamp"
 )
+# Bronze trips as stored, each row with its delivery.
+DELIVERED_TRIPS = T.StructType([*BRONZE_TRIPS.fields, T.StructField(DELIVERY_KEY, T.StringType())])
 BRONZE_ZONES = _struct(
     "LocationID bigint, Borough string, Zone string, service_zone string, "
     "ingestion_ts timestamp"

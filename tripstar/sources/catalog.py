@@ -39,8 +39,8 @@ _QUARANTINE = StructType(
 )
 
 TABLES = {
-    "bronze_trips": TableSpec("bronze", "green_tripdata", schemas.BRONZE_TRIPS,
-                              "Trip rows appended per delivery"),
+    "bronze_trips": TableSpec("bronze", "green_tripdata", schemas.DELIVERED_TRIPS,
+                              "Trip rows appended per delivery", partition_by=schemas.DELIVERY_KEY),
     "bronze_zones": TableSpec("bronze", "taxi_zone_lookup", schemas.BRONZE_ZONES,
                               "Zone reference rows as delivered",
                               defaults={"ingestion_ts": "current_timestamp()"}),
@@ -127,7 +127,13 @@ class Warehouse:
         name = self.table(key)
         if self.refresh_reads:
             self.spark.catalog.refreshTable(name)
-        return self.spark.table(name)
+        table = self.spark.table(name)
+        return table.drop(schemas.DELIVERY_KEY) if key == "bronze_trips" else table
+
+    def deliveries(self) -> set[str]:
+        """Keys of the trip deliveries in bronze, from the catalog's partitions."""
+        rows = self.spark.sql(f"SHOW PARTITIONS {self.table('bronze_trips')}").collect()
+        return {r[0].split("=", 1)[1] for r in rows}
 
     def path(self, key: str) -> str:
         """Storage folder of a table (a streaming source reads new files there)."""

@@ -54,6 +54,28 @@ def append(df: DataFrame, table: str) -> None:
     df.select(*columns).write.insertInto(table)
 
 
+def put_partitions(df: DataFrame, table: str) -> None:
+    """Write whole partitions, replacing what a stopped write of them may have left."""
+    with conf(df.sparkSession, spark__sql__sources__partitionOverwriteMode="dynamic"):
+        df.select(*df.sparkSession.table(table).columns).write.insertInto(table, overwrite=True)
+
+
+def open_replay(wh: Warehouse, delivery: str, stamp: int) -> None:
+    """Note that the loads after bronze must read again from ``stamp`` on."""
+    _write_text(wh.spark, f"{wh.staging}/late/{delivery}/since", f"{delivery} {stamp}")
+
+
+def close_replay(wh: Warehouse, delivery: str) -> None:
+    _write_text(wh.spark, f"{wh.staging}/late/{delivery}/done", delivery)
+
+
+def open_replays(wh: Warehouse) -> dict[str, int]:
+    """Late deliveries whose later loads have not ended, with their stamps."""
+    noted = dict(text.split(" ") for text in _read_texts(wh.spark, f"{wh.staging}/late/*/since"))
+    done = set(_read_texts(wh.spark, f"{wh.staging}/late/*/done"))
+    return {delivery: int(stamp) for delivery, stamp in noted.items() if delivery not in done}
+
+
 @dataclass
 class PendingReplacement:
     table: str

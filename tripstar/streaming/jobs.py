@@ -17,8 +17,9 @@ from pyspark.sql.streaming import StreamingQuery
 from ..operators import silver as silver_ops
 from ..operators.incremental import high_water_mark, mark_literal
 from ..plans import loads
-from ..plans.warehouse import refresh_downstream, zone_times
-from ..schemas import BRONZE_TRIPS
+from ..operators.bronze import delivery_key
+from ..plans.warehouse import catch_up, deliveries, load_delivery, zone_times
+from ..schemas import DELIVERED_TRIPS
 from ..sources.catalog import Warehouse
 from ..session import conf
 from ..sources.tables import recover, upsert
@@ -33,24 +34,16 @@ def _start(df: DataFrame, sink, checkpoint: str, name: str, available_now: bool
     return writer.start()
 
 
-def _stamps(batch: DataFrame, column: str) -> list[int]:
-    """Distinct stamps in a micro-batch (one per delivery in it)."""
-    rows = batch.select(F.unix_micros(column).alias("t")).distinct().collect()
-    return sorted(r.t for r in rows if r.t is not None)
-
-
 def bronze_ingest(wh: Warehouse, trips: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append each landed trip delivery to bronze, stamped with its delivery time.
 
-    A replayed micro-batch is skipped when bronze already holds its stamp, so
+    A delivery that bronze already holds is skipped, so
     restarts never append a delivery twice; a file landing again with a new
     delivery time is a new delivery and is appended again.
     """
     wh.refresh_reads = True
     def sink(batch: DataFrame, batch_id: int) -> None:
-        mark = high_water_mark(wh.read("bronze_trips"))
-        fresh = batch.where(F.col("delivered_at") > mark_literal(mark))
-        loads.load_bronze_trips(wh, fresh)
+        loads.put_bronze_trips(wh, batch.where(~delivery_key().isin(list(wh.deliveries()))))
 
     return _start(trips, sink, checkpoint, f"bronze_ingest_{wh.prefix}", available_now)
 
@@ -62,7 +55,7 @@ def silver_upsert(wh: Warehouse, checkpoint: str, available_now: bool = True) ->
     upserted on ``trip_id``; replaying it gives the same silver.
     """
     wh.refresh_reads = True
-    bronze = table_stream(wh.spark, wh.path("bronze_trips"), BRONZE_TRIPS)
+    bronze = table_stream(wh.spark, wh.path("bronze_trips"), DELIVERED_TRIPS)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         recover(wh)
@@ -84,7 +77,7 @@ def hourly_pickups(
     cluster's cores), fixed by the checkpoint when the query first starts.
     """
     wh.refresh_reads = True
-    bronze = table_stream(wh.spark, wh.path("bronze_trips"), BRONZE_TRIPS)
+    bronze = table_stream(wh.spark, wh.path("bronze_trips"), DELIVERED_TRIPS)
     counts = bronze.groupBy(F.window("lpep_pickup_datetime", "1 hour").alias("w"), "PULocationID").agg(
         F.count(F.lit(1)).alias("trips")
     )
@@ -120,12 +113,12 @@ def warehouse_refresh(
     zone_stamps = zone_times(zones)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        recover(wh)
-        for stamp in _stamps(batch, "delivered_at"):
-            mark = high_water_mark(wh.read("bronze_trips"))
-            if stamp > mark:
-                loads.load_bronze_trips(wh, batch.where(F.col("delivered_at") == mark_literal(stamp)))
-            refresh_downstream(wh, zones, zone_stamps, stamp, stamp=stamp, catch_up=stamp <= mark)
+        for delivery in deliveries(batch):
+            if delivery[1] in wh.deliveries():
+                catch_up(wh, zones, zone_stamps)
+            else:
+                recover(wh)
+                load_delivery(wh, batch, delivery, zones, zone_stamps)
 
     return _start(trips, sink, checkpoint, f"warehouse_refresh_{wh.prefix}", available_now)
 
