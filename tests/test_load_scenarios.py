@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tripstar.plans import loads
-from tripstar.plans.warehouse import new_warehouse, run_deliveries
+from tripstar.plans.warehouse import HaltAt, new_warehouse, run_deliveries
 from tripstar.sources.raw import canonical_trips
+from tripstar.sources.tables import LoadInterrupted
 
 UTC = dt.timezone.utc
 # Made-up trips: (vendor, pickup, dropoff, pu, do, payment, total, delivered_at).
@@ -106,3 +108,16 @@ def test_deliveries_sharing_a_time_or_landing_late_are_loaded_once(spark):
     assert wh.read("bronze_trips").count() == 4
     assert sorted(r.total_amount for r in wh.read("silver_trips").collect()) == [7.0, 9.0, 25.0]
     assert sorted(r.total_amount for r in wh.read("fact_trips").collect()) == [7.0, 9.0, 25.0]
+
+
+def test_late_delivery_survives_a_stop_before_silver(spark):
+    wh = new_warehouse(spark, "scenario-late-stop")
+    other = (1, dt.datetime(2024, 1, 4, 9, 0), dt.datetime(2024, 1, 4, 9, 5), 10, 11)
+    newest = _rows(spark, [(*RIDE, 1.0, 25.0, T1)])
+    landed = newest.unionByName(_rows(spark, [(*other, 2.0, 7.0, T0)]))
+    run_deliveries(wh, newest, None)
+    with pytest.raises(LoadInterrupted):
+        run_deliveries(wh, landed, None, halt=HaltAt(T0, "fact", "staged"))
+    run_deliveries(wh, landed, None)
+    assert wh.read("bronze_trips").count() == 2
+    assert sorted(r.total_amount for r in wh.read("fact_trips").collect()) == [7.0, 25.0]
