@@ -59,6 +59,16 @@ def test_page_text_by_marks_and_by_the_style_tree(spark):
     assert [found[10 + k] for k in range(5)] == [f"words {k} of this page alone\nown" for k in range(5)]
 
 
+def test_page_text_drops_what_articles_of_a_site_share(spark):
+    article = "<article><h1>Title %s</h1><p class=zq>Read our terms</p><p>Words of article %s</p><div class=kx><p>Buy now</div><p>Same end</article>"
+    pages = [(k, f"http://site.z/{k}", article % (k, k)) for k in range(5)]
+    pages += [(10 + k, f"http://copies.z/?from={k}", article % ("one", "one")) for k in range(5)]
+    found = {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert [found[k] for k in range(5)] == [f"Title {k}\nWords of article {k}\nSame end" for k in range(5)]
+    # Copies of one page do not tell its frame from its text.
+    assert {found[10 + k] for k in range(5)} == {"Title one\nRead our terms\nWords of article one\nBuy now\nSame end"}
+
+
 def test_roles_are_recovered_from_markers_and_order(spark):
     # Made-up chat turns; every third has lost its role.
     rows = []

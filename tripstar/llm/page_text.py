@@ -4,14 +4,15 @@ Pages of one host share their frame. Each element of a page is a branch, named
 by the tags and classes that lead to it. Merged over a host, a branch whose
 content and layout hardly vary from page to page carries little information, so
 it belongs to the frame: its importance is the entropy of what pages show there.
-Elements whose tag or class already says what they are need no statistics.
+That holds inside a marked article too, where adverts and notices stand between
+paragraphs. Elements whose tag or class already says what they are go as well.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -50,17 +51,19 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)"""
 
 
 class Branch(NamedTuple):
-    """A part of a page: its place in the style tree, its blocks, and digests of both aspects."""
+    """All elements of a page at one place of the style tree: their blocks, and digests of both aspects."""
 
     path: str
-    first: int
-    last: int
+    spans: list[tuple[int, int]]
     content: int
     layout: int
 
 
 class Page(NamedTuple):
+    """The blocks of a page, whether each may be main text, and the branches that hold them."""
+
     blocks: list[str]
+    main: list[bool]
     branches: list[Branch]
 
 
@@ -70,13 +73,18 @@ class _Element:
         self.children: list[str] = []
 
 
+def _digest(parts: Iterable[str]) -> int:
+    return xxhash.xxh64_intdigest("\n".join(parts)) >> 1
+
+
 def parse(source: str) -> Page:
-    """The blocks of a page that may be main text, and the branches that hold them.
+    """The blocks and branches of a page, without elements that are frame by tag or class.
 
-    If the page marks an article, only blocks inside it are returned. Broken
+    If the page marks an article, only blocks inside it may be main text. Broken
     markup is read as far as it goes: a tag that never closes ends with the page.
     """
-    found, marked, branches = [], [], []
+    found, marked = [], []
+    places: dict[str, tuple[list[tuple[int, int]], list[str]]] = {}
     stack = [_Element("", "", False, False, 0)]
     run: list[str] = []
 
@@ -90,10 +98,10 @@ def parse(source: str) -> Page:
     def close(depth: int) -> None:
         while len(stack) > depth:
             element = stack.pop()
-            if len(found) > element.first and not element.main and element.tag not in ("html", "body", *SELF_CLOSING):
-                content = xxhash.xxh64_intdigest("\n".join(found[element.first :])) >> 1
-                layout = xxhash.xxh64_intdigest(" ".join(element.children)) >> 1
-                branches.append(Branch(element.path, element.first, len(found), content, layout))
+            if len(found) > element.first and element.tag not in ("", "html", "body"):
+                spans, layouts = places.setdefault(element.path, ([], []))
+                spans.append((element.first, len(found)))
+                layouts.append(" ".join(element.children))
 
     at = 0
     for token in _TOKEN.finditer(source):
@@ -120,39 +128,50 @@ def parse(source: str) -> Page:
     run.append(source[at:] if not source.startswith("<", at) else "")
     end_block()
     close(0)
-    if any(marked):
-        return Page([text for text, main in zip(found, marked, strict=True) if main], [])
-    return Page(found, branches)
+    branches = [
+        Branch(path, spans, _digest(text for first, last in spans for text in found[first:last]), _digest(layouts))
+        for path, (spans, layouts) in places.items()
+    ]
+    return Page(found, marked if any(marked) else [True] * len(found), branches)
 
 
 def main_text(source: str | None, frame: set[str]) -> str:
     """Text of a page without the branches in ``frame``; a branch with most of the text stays."""
     page = parse(source or "")
-    keep = np.ones(len(page.blocks), bool)
-    total = sum(map(len, page.blocks))
+    keep = np.array(page.main, bool)
+    lengths = np.where(keep, [len(text) for text in page.blocks], 0)
     for branch in page.branches:
-        if branch.path in frame and 2 * sum(map(len, page.blocks[branch.first : branch.last])) <= total:
-            keep[branch.first : branch.last] = False
+        if branch.path in frame:
+            held = np.zeros(len(keep), bool)
+            for first, last in branch.spans:
+                held[first:last] = True
+            if 2 * lengths[held].sum() <= lengths.sum():
+                keep[held] = False
     return "\n".join(text for text, stays in zip(page.blocks, keep, strict=True) if stays)
 
 
 def style_tree(pages: DataFrame) -> DataFrame:
-    """Rows (host, path, pages, importance): every branch of every site with enough pages."""
+    """Rows (host, path, pages, importance): every branch of every site with enough pages.
+
+    Pages of a site with the same main text count once: copies of an article
+    under several addresses do not make it a part of the frame.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [
-                (host, branch.path, branch.content, branch.layout)
-                for host, source in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True)
-                for branch in parse(source or "").branches
-            ]
-            columns = list(zip(*rows, strict=True)) or [[], [], [], []]
-            kinds = (pa.string(), pa.string(), pa.int64(), pa.int64())
+            rows = []
+            for host, source in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True):
+                page = parse(source or "")
+                text = _digest(block for block, main in zip(page.blocks, page.main, strict=True) if main)
+                rows += [(host, branch.path, text, branch.content, branch.layout) for branch in page.branches]
+            columns = list(zip(*rows, strict=True)) or [[], [], [], [], []]
+            kinds = (pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["host", "path", "content", "layout"]
+                [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["host", "path", "text", "content", "layout"]
             )
 
-    branches = pages.select("host", "html").mapInArrow(run, "host string, path string, content long, layout long")
+    branches = pages.select("host", "html").mapInArrow(run, "host string, path string, text long, content long, layout long")
+    branches = branches.groupBy("host", "path", "text").agg(F.min("content").alias("content"), F.min("layout").alias("layout"))
     aspects = branches.select("host", "path", F.explode(F.array(*(F.struct(F.lit(a).alias("aspect"), F.col(a).alias("seen")) for a in ("content", "layout")))).alias("x"))
     counts = aspects.groupBy("host", "path", "x.aspect", "x.seen").agg(F.count("*").alias("n"))
     # Entropy of n pages, as a share of the most there can be: ln(total) - sum(n ln n) / total.
