@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from tripstar.llm import byte_pairs, decontamination, near_duplicates, personal_data, toxicity
 from tripstar.session import new_workspace
 
+# Documents are near copies from this similarity on. With so many keys, two
+# documents at the threshold miss each other with a probability of 0.0004.
+NEAR_COPY_PERCENT = 80
+NEAR_COPY_KEYS = 12
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier, trained on the labels table, rejects go."""
@@ -16,7 +21,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies stays."""
-    return near_duplicates.without_near_duplicates(docs)
+    return near_duplicates.without_near_duplicates(docs, NEAR_COPY_PERCENT, NEAR_COPY_KEYS)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import re
 
+import corpus_pipeline
 import numpy as np
 from llm_texts import as_documents, made_texts
 
@@ -48,6 +49,13 @@ def test_near_duplicates_of_rows_without_id_and_of_no_rows(spark):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_corpus_keeps_one_of_two_texts_that_share_four_fifths(spark):
+    words = [f"w{k}" for k in range(104)]
+    changed = [*words[:-11], *(f"x{k}" for k in range(11))]  # 89 of 111 shingles are shared
+    docs = as_documents(spark, [(1, " ".join(words)), (2, " ".join(changed)), (3, "other text")])
+    assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()} == {1, 3}
+
+
 def test_linked_sets_in_a_large_group_of_variants():
     rng = np.random.default_rng(1)
     base = np.arange(150, dtype=np.uint64)

@@ -234,9 +234,9 @@ def near_duplicates(
     )
 
 
-def without_near_duplicates(docs: DataFrame) -> DataFrame:
+def without_near_duplicates(docs: DataFrame, percent: int = PERCENT, collection_keys: int = COLLECTION_KEYS) -> DataFrame:
     """The documents without those that are near copies of one with a smaller doc_id."""
-    copies = near_duplicates(docs).where(~F.col("kept")).select("doc_id")
+    copies = near_duplicates(docs, percent=percent, collection_keys=collection_keys).where(~F.col("kept")).select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
