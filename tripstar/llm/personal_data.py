@@ -27,8 +27,8 @@ IDENTIFIER = r"(?<![A-Za-z0-9@._+-])(?=[A-Za-z@._+-]{0,40}+[0-9])[A-Za-z0-9@._+-
 KINDS = ("email", "ip", "card", "phone")
 
 ROUNDS = 3
-# A context word counts if so many distinct seeds follow it, and it is trusted
-# if its confidence (0 to 1) reaches the threshold.
+# A context word counts if so many distinct believed identifiers follow it, and
+# it is trusted if its confidence (0 to 1) reaches the threshold.
 LEAST_SEEDS = 3
 CONFIDENCE = 0.5
 BROADCAST_WORDS = 200_000
@@ -68,32 +68,57 @@ def with_context(text: Column, spans: Column) -> Column:
 
 
 def trusted_words(found: DataFrame, docs: DataFrame, rounds: int) -> DataFrame:
-    """Context words (before, confidence) scored over the graph of words and identifiers."""
+    """Context words (before, confidence) scored over the graph of words and identifiers.
+
+    A word's confidence is the share of its identifiers that are believed,
+    times how often it introduces identifiers at all. Belief comes from the
+    fixed patterns and from the other words before the same identifier, so
+    trust spreads from word to word until no further word gains it.
+    """
     links = (
-        found.select(F.explode("seeds").alias("x"), F.lit(1.0).alias("known"))
-        .union(found.select(F.explode("others").alias("x"), F.lit(0.0).alias("known")))
+        found.select(F.explode("seeds").alias("x"), F.lit(1).alias("known"))
+        .union(found.select(F.explode("others").alias("x"), F.lit(0).alias("known")))
         .select("x.before", F.col("x.span.match").alias("match"), "known")
         .where("before is not null")
         .groupBy("before", "match")
         .agg(F.max("known").alias("known"), F.count("*").alias("n"))
+        .checkpoint()
+    )
+    identifiers = links.groupBy("match").agg(F.max("known").alias("sure"), F.count("*").alias("words"))
+    open_links = F.col("sure").eqNullSafe(0) & (F.col("words") > 1)
+    placed = links.join(identifiers.where("sure = 1 or words > 1"), "match", "left")
+    words = placed.groupBy("before").agg(
+        F.count("*").alias("size"), F.sum("n").alias("followed"), F.sum(F.coalesce("sure", F.lit(0))).alias("seeds"), F.count_if(open_links).alias("open")
     )
-    seeded = links.groupBy("before").agg(F.sum("known").alias("seeds"), F.sum("n").alias("followed")).where(F.col("seeds") >= LEAST_SEEDS)
-    wanted = F.broadcast(seeded) if seeded.count() <= BROADCAST_WORDS else seeded
+    # No other word can ever have enough support.
+    words = words.where(F.col("seeds") + F.col("open") >= LEAST_SEEDS).checkpoint()
+    wanted = words.select("before")
+    wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_WORDS else wanted
     # How often each word occurs at all: one that mostly precedes other things says little.
-    words = docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0))).alias("before"))
-    share = words.join(wanted, "before").groupBy("before").agg(F.least(F.first("followed") / F.count("*"), F.lit(1.0)).alias("share"))
-    links = links.join(share, "before").checkpoint()
-    score = links.select("match", F.col("known").alias("belief")).groupBy("match").agg(F.max("belief").alias("belief"))
-    for _ in range(rounds):
-        confidence = links.join(score, "match").groupBy("before").agg((F.first("share") * F.avg("belief")).alias("confidence"))
-        doubt = F.sum(F.log(F.greatest(1 - F.col("confidence"), F.lit(1e-6))))
-        score = (
-            links.join(confidence, "before")
-            .groupBy("match")
-            .agg(F.greatest(F.max("known"), 1 - F.exp(doubt)).alias("belief"))
-            .checkpoint()
+    occurring = docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0))).alias("before"))
+    times = occurring.join(wanted, "before", "left_semi").groupBy("before").agg(F.count("*").alias("times"))
+    words = words.join(times, "before").withColumn("share", F.least(F.col("followed") / F.col("times"), F.lit(1.0))).checkpoint()
+    edges = placed.where(open_links).select("before", "match").join(words.select("before"), "before", "left_semi").checkpoint()
+
+    gained = words.select("before", F.lit(0.0).alias("belief"), F.lit(0).alias("believed"))
+    trusted, done = -1, 0
+    while True:
+        backed = (F.col("seeds") + F.coalesce("belief", F.lit(0.0))) / F.col("size")
+        confidence = F.lit(0.0)
+        for _ in range(rounds):  # a trusted word is evidence for the identifiers after it
+            confidence = F.col("share") * (F.col("backed") + (1 - F.col("backed")) * confidence)
+        enough = F.col("seeds") + F.coalesce("believed", F.lit(0)) >= LEAST_SEEDS
+        scored = words.join(gained, "before", "left").withColumn("backed", backed).select("before", F.when(enough, confidence).otherwise(0.0).alias("confidence")).checkpoint()
+        before, trusted, done = trusted, scored.where(F.col("confidence") >= CONFIDENCE).count(), done + 1
+        if trusted <= before and done >= rounds:
+            return scored.where(F.col("confidence") >= CONFIDENCE)
+        doubts = edges.join(scored, "before").select("before", "match", F.log(F.greatest(1 - F.col("confidence"), F.lit(1e-6))).alias("doubt"))
+        belief = 1 - F.exp(F.col("total") - F.col("doubt"))  # without the word's own part
+        gained = (
+            doubts.join(doubts.groupBy("match").agg(F.sum("doubt").alias("total")), "match")
+            .groupBy("before")
+            .agg(F.sum(belief).alias("belief"), F.count_if(belief >= CONFIDENCE).alias("believed"))
         )
-    return confidence.where(F.col("confidence") >= CONFIDENCE)
 
 
 def find_personal_data(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
