@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_workspace
+from .numbered_rows import number_rows
 
 WINDOW = 10
 # Words by which two terms may be out of place in a proximity match.
@@ -144,9 +145,17 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, s
     words is one window), n_items, items_sha256 (digest of the sorted item
     ids), contaminated, and n_near: phrases of which two rare terms of a window
     occur within ``slack`` words of their distance. Null and empty texts have
-    no words. Items with a null id are searched for but not listed; documents
-    with a null doc_id are counted but not searched.
+    no words. Items with a null id are searched for but not listed. Every row
+    has its own result, also if its doc_id is null or repeated.
     """
+    rows = number_rows(docs.select("doc_id", "text"), f"{new_workspace(docs.sparkSession, 'decontamination')}/documents")
+    found = search_rows(rows, benchmark, window, slack)
+    return rows.select("row", "doc.doc_id").join(found, "row").drop("row")
+
+
+def search_rows(rows: DataFrame, benchmark: DataFrame, window: int = WINDOW, slack: int = SLACK) -> DataFrame:
+    """The figures of ``contamination`` for numbered documents, by row."""
+    docs = rows.select(F.col("row").alias("doc_id"), "doc.text")
     spark = docs.sparkSession
     folder = new_workspace(spark, "decontamination")
     phrases(benchmark, window).write.parquet(f"{folder}/phrases")
@@ -172,7 +181,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, s
         totals.join(hits.join(items, "doc_id", "left").join(near, "doc_id", "full"), "doc_id", "left")
         .withColumn("items", F.coalesce("items", F.array().cast("array<string>")))
         .select(
-            "doc_id",
+            F.col("doc_id").alias("row"),
             "n_words",
             F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
             F.size("items").cast("long").alias("n_items"),
@@ -185,8 +194,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, s
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without those that hold a benchmark passage."""
-    leaks = contamination(docs, benchmark).where("contaminated").select("doc_id")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    rows = number_rows(docs, f"{new_workspace(docs.sparkSession, 'decontamination')}/documents")
+    leaks = search_rows(rows, benchmark).where("contaminated").select("row")
+    return rows.join(leaks, "row", "left_anti").select("doc.*")
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

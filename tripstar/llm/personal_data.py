@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_workspace
 from . import spans as sp
+from .numbered_rows import number_rows
 
 # Possessive quantifiers and the starts of runs keep long runs linear in time.
 EMAIL = r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
@@ -126,34 +127,38 @@ def find_personal_data(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
 
     ``docs`` needs doc_id and text; other columns are ignored. Null and empty
     texts have no spans. Added spans have the kind ``context`` and never
-    overlap a base span.
+    overlap a base span. Every row has its own result, also if its doc_id is
+    null or repeated.
     """
     folder = new_workspace(docs.sparkSession, "personal-data")
     text = F.col("text")
     placed = docs.select("doc_id", "text", base_spans(text).alias("base"), sp.find_spans(text, IDENTIFIER, "context", 4).alias("tokens"))
     apart = F.filter("tokens", lambda t: ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))
-    placed.select("doc_id", "base", with_context(text, F.col("base")).alias("seeds"), with_context(text, apart).alias("others")).write.parquet(f"{folder}/found")
+    row = F.monotonically_increasing_id().alias("row")
+    placed.select(row, "doc_id", "base", with_context(text, F.col("base")).alias("seeds"), with_context(text, apart).alias("others")).write.parquet(f"{folder}/found")
     found = docs.sparkSession.read.parquet(f"{folder}/found")
     added = (
-        found.select("doc_id", F.explode("others").alias("x"))
-        .select("doc_id", "x.before", "x.span")
+        found.select("row", F.explode("others").alias("x"))
+        .select("row", "x.before", "x.span")
         .join(trusted_words(found, docs, rounds), "before")
-        .groupBy("doc_id")
+        .groupBy("row")
         .agg(F.collect_list("span").alias("added"))
     )
-    return found.select("doc_id", "base").join(added, "doc_id", "left").withColumn("added", F.coalesce("added", F.array().cast(sp.SPANS)))
+    return found.select("row", "doc_id", "base").join(added, "row", "left").select("doc_id", "base", F.coalesce("added", F.array().cast(sp.SPANS)).alias("added"))
 
 
 def redact_personal_data(docs: DataFrame) -> DataFrame:
     """The documents with every span replaced by its kind, such as ``<EMAIL>``.
 
     A column ``n_chars``, if there is one, gets the new length of the text.
+    Rows are told apart by a number of their own, so doc_id may be null or repeated.
     """
-    found = find_personal_data(docs).select(F.col("doc_id").alias("found_id"), F.concat("base", "added").alias("spans"))
-    both = docs.alias("d").join(found.where(F.size("spans") > 0).alias("f"), F.expr("d.doc_id = f.found_id"), "left")
-    text = F.when(F.col("f.spans").isNull(), F.col("d.text")).otherwise(sp.redact(F.col("d.text"), F.col("f.spans")))
+    rows = number_rows(docs, f"{new_workspace(docs.sparkSession, 'redaction')}/documents")
+    found = find_personal_data(rows.select(F.col("row").alias("doc_id"), "doc.text")).select(F.col("doc_id").alias("row"), F.concat("base", "added").alias("spans"))
+    both = rows.join(found.where(F.size("spans") > 0), "row", "left")
+    text = F.when(F.col("spans").isNull(), F.col("doc.text")).otherwise(sp.redact(F.col("doc.text"), F.col("spans")))
     changed = {"text": text, "n_chars": F.length(text).cast("long")}
-    return both.select(*(changed.get(name, F.col(f"d.`{name}`")).alias(name) for name in docs.columns))
+    return both.select(*(changed.get(name, F.col(f"doc.`{name}`")).alias(name) for name in docs.columns))
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
