@@ -24,7 +24,7 @@ from . import word_hashes as wh
 MOST_WORDS = 5
 LEAST_COUNT = 100
 TOP_PHRASES = 2000
-# Words and word pairs are first counted in so many (2 to this power) buckets, of
+# Words, pairs and triples are first counted in so many (2 to this power) buckets, of
 # which one bit each, 16 MB in all, travels to the tasks at any size of the corpus.
 BUCKET_BITS = 27
 # Text that a task looks at in one go.
@@ -57,15 +57,42 @@ class Words:
         salt = np.frombuffer(hashlib.blake2b(language.encode(), digest_size=8).digest(), np.uint64)
         self.hashes = wh.mix(wh.hash_words(self.words).hashes ^ salt)
 
-    def word_buckets(self) -> np.ndarray:
-        return self._buckets(self.hashes)
+    def buckets(self, at: np.ndarray, size: int) -> np.ndarray:
+        """The bucket of each phrase of ``size`` words that starts at one of the places."""
+        hashes = self.hashes[self.codes[at]]
+        for k in range(1, size):
+            hashes = wh.mix(hashes) + self.hashes[self.codes[at + k]]
+        return (wh.mix(hashes) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
 
-    def pair_buckets(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        return self._buckets(wh.mix(self.hashes[first]) + self.hashes[second])
+    def numbered(self, at: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """One place of each distinct phrase of ``size`` words that starts at the places, and their numbers."""
+        number = self.codes[at]
+        for k in range(1, size):  # phrases get numbers word by word, so equal numbers are equal phrases
+            number = np.unique(number * len(self.words) + self.codes[at + k], return_inverse=True)[1]
+        _, first, times = np.unique(number, return_index=True, return_counts=True)
+        return at[first], times
 
-    @staticmethod
-    def _buckets(hashes: np.ndarray) -> np.ndarray:
-        return (wh.mix(hashes) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+    def runs(self, frequent: bytes | None) -> list[np.ndarray]:
+        """Where frequent words, pairs and triples start; without a filter, all words and pairs."""
+        pairs = self.goes_on
+        if frequent is None:
+            return [np.ones(len(pairs), bool), pairs]
+        bits = np.frombuffer(frequent, np.uint8)
+
+        def kept(possible: np.ndarray, size: int) -> np.ndarray:
+            at = np.flatnonzero(possible)
+            buckets = self.buckets(at, size)
+            found = np.zeros(len(possible), bool)
+            found[at] = bits[buckets >> 3] >> (buckets & 7).astype(np.uint8) & 1 > 0
+            return found
+
+        singles, pairs = kept(np.ones(len(pairs), bool), 1), kept(pairs, 2)
+        return [singles, pairs, kept(two_pairs(pairs), 3)]
+
+
+def two_pairs(pairs: np.ndarray) -> np.ndarray:
+    """Where a pair starts and another at its second word."""
+    return pairs & np.append(pairs[1:], False)[: len(pairs)]
 
 
 def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Words]]:
@@ -75,25 +102,11 @@ def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Words
             yield language.as_py(), Words(batch.column("text").filter(pc.equal(languages, language)), language.as_py())
 
 
-def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, words in _by_language(batches):
-        at = np.flatnonzero(words.goes_on)
-        pairs, counts = np.unique(words.codes[at] * len(words.words) + words.codes[at + 1], return_counts=True)
-        buckets = np.concatenate([words.word_buckets(), words.pair_buckets(*np.divmod(pairs, max(1, len(words.words))))])
-        counts = np.concatenate([np.bincount(words.codes, minlength=len(words.words)), counts])
-        yield pa.RecordBatch.from_arrays([pa.array(buckets, pa.int32()), pa.array(counts, pa.int64())], names=["bucket", "n"])
-
-
-def frequent_buckets(texts: DataFrame, least: int) -> bytes:
-    """One bit for each bucket: whether its words and word pairs occur ``least`` times together.
-
-    A phrase that occurs so often has such bits for all its words and pairs, so
-    what lacks them can be left out without a loss.
-    """
-    counted = texts.mapInArrow(_count_buckets, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
+def _bits(counted: DataFrame, least: int) -> np.ndarray:
+    """A bit for each bucket with a count of ``least`` or more."""
     place = F.col("bucket").cast("long") + 1
     blocks = (
-        counted.where(F.col("n") >= least)
+        counted.groupBy("bucket").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
         .groupBy(F.bitmap_bucket_number(place).alias("block"))
         .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
         .collect()
@@ -101,42 +114,58 @@ def frequent_buckets(texts: DataFrame, least: int) -> bytes:
     found = np.zeros((1 << BUCKET_BITS) // 8, np.uint8)
     for block, bits in blocks:
         found[(block - 1) * len(bits) : block * len(bits)] = np.frombuffer(bits, np.uint8)
-    return found.tobytes()
+    return found
+
+
+def frequent_buckets(texts: DataFrame, least: int) -> bytes:
+    """One bit for each bucket: whether its words, pairs and triples occur ``least`` times together.
+
+    A phrase that occurs so often has such bits for all that it consists of, so
+    what lacks them can be left out without a loss. Triples are only counted
+    where both of their pairs are frequent.
+    """
+    context = texts.sparkSession.sparkContext
+
+    def count(shared):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, words in _by_language(batches):
+                runs = words.runs(shared.value)
+                if shared.value is None:
+                    sizes = {1: runs[0], 2: runs[1]}
+                else:
+                    sizes = {3: two_pairs(runs[1])}
+                for size, starts in sizes.items():
+                    at, times = words.numbered(np.flatnonzero(starts), size)
+                    yield pa.RecordBatch.from_arrays([pa.array(words.buckets(at, size), pa.int32()), pa.array(times, pa.int64())], names=["bucket", "n"])
+
+        return texts.mapInArrow(run, "bucket int, n long")
+
+    pairs = _bits(count(context.broadcast(None)), least)
+    return (pairs | _bits(count(context.broadcast(pairs.tobytes())), least)).tobytes()
 
 
 def longest_phrases(texts: DataFrame, frequent: bytes, most_words: int) -> DataFrame:
     """Rows (lang, phrase, n): the longest phrase that starts at each word, and how often.
 
-    It ends with its piece of text, after ``most_words``, or where a word pair is
-    rare. Rare words start none. A row with a null phrase counts all words.
+    It ends with its piece of text, after ``most_words``, or where a pair or
+    triple is rare. Rare words start none. A row with a null phrase counts all words.
     """
     bits = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = np.frombuffer(bits.value, np.uint8)
-
-        def is_kept(buckets: np.ndarray) -> np.ndarray:
-            return kept[buckets >> 3] >> (buckets & 7).astype(np.uint8) & 1 > 0
-
         for language, words in _by_language(batches):
-            codes, count = words.codes, len(words.codes)
-            goes_on = np.append(words.goes_on, np.zeros(most_words, bool))
-            at = np.flatnonzero(goes_on)
-            goes_on[at] = is_kept(words.pair_buckets(codes[at], codes[at + 1]))
-            sizes = is_kept(words.word_buckets())[codes].astype(np.int8)
-            going = sizes > 0
-            for k in range(1, most_words):
-                going &= goes_on[k - 1 : k - 1 + count]
+            count = len(words.codes)
+            singles, pairs, triples = words.runs(bits.value)
+            triples = np.append(triples, np.zeros(most_words, bool))
+            going = singles & pairs
+            sizes = singles.astype(np.int8) + going
+            for k in range(most_words - 2):
+                going = going & triples[k : k + count]
                 sizes += going
             phrases, numbers = [pa.array([None], pa.large_string())], [[count]]
             for size in range(1, most_words + 1):
-                at = np.flatnonzero(sizes == size)
-                # Phrases get numbers word by word, so equal numbers are equal phrases.
-                number = codes[at]
-                for k in range(1, size):
-                    number = np.unique(number * len(words.words) + codes[at + k], return_inverse=True)[1]
-                _, first, times = np.unique(number, return_index=True, return_counts=True)
-                parts = [words.words.take(pa.array(codes[at[first] + k])) for k in range(size)]
+                at, times = words.numbered(np.flatnonzero(sizes == size), size)
+                parts = [words.words.take(pa.array(words.codes[at + k])) for k in range(size)]
                 phrases.append(pc.binary_join_element_wise(*parts, _SPACE))
                 numbers.append(times)
             phrase = pa.concat_arrays(phrases).cast(pa.string())
