@@ -24,9 +24,10 @@ from . import word_hashes as wh
 MOST_WORDS = 5
 LEAST_COUNT = 100
 TOP_PHRASES = 2000
-# Words, pairs and triples are first counted in so many (2 to this power) buckets, of
+# Phrases of each length are first counted in so many (2 to this power) buckets, of
 # which one bit each, 16 MB in all, travels to the tasks at any size of the corpus.
 BUCKET_BITS = 27
+BUCKETS = "bucket int, n long"
 # Text that a task looks at in one go.
 BATCH_BYTES = 16 << 20
 
@@ -72,27 +73,28 @@ class Words:
         _, first, times = np.unique(number, return_index=True, return_counts=True)
         return at[first], times
 
-    def runs(self, frequent: bytes | None) -> list[np.ndarray]:
-        """Where frequent words, pairs and triples start; without a filter, all words and pairs."""
-        pairs = self.goes_on
-        if frequent is None:
-            return [np.ones(len(pairs), bool), pairs]
-        bits = np.frombuffer(frequent, np.uint8)
+    def counted(self, at: np.ndarray, size: int) -> pa.RecordBatch:
+        """How often phrases of each bucket start at the places."""
+        first, times = self.numbered(at, size)
+        return pa.RecordBatch.from_arrays([pa.array(self.buckets(first, size), pa.int32()), pa.array(times, pa.int64())], names=["bucket", "n"])
 
-        def kept(possible: np.ndarray, size: int) -> np.ndarray:
+    def runs(self, frequent: bytes, most: int) -> list[np.ndarray]:
+        """Where frequent phrases of 1 to ``most`` words start."""
+        bits = np.frombuffer(frequent, np.uint8)
+        possible, found = np.ones(len(self.codes), bool), []
+        for size in range(1, most + 1):
             at = np.flatnonzero(possible)
             buckets = self.buckets(at, size)
-            found = np.zeros(len(possible), bool)
-            found[at] = bits[buckets >> 3] >> (buckets & 7).astype(np.uint8) & 1 > 0
-            return found
-
-        singles, pairs = kept(np.ones(len(pairs), bool), 1), kept(pairs, 2)
-        return [singles, pairs, kept(two_pairs(pairs), 3)]
+            kept = np.zeros(len(possible), bool)
+            kept[at] = bits[buckets >> 3] >> (buckets & 7).astype(np.uint8) & 1 > 0
+            found.append(kept)
+            possible = kept & self.goes_on if size == 1 else overlapping(kept)
+        return found
 
 
-def two_pairs(pairs: np.ndarray) -> np.ndarray:
-    """Where a pair starts and another at its second word."""
-    return pairs & np.append(pairs[1:], False)[: len(pairs)]
+def overlapping(phrases: np.ndarray) -> np.ndarray:
+    """Where a phrase starts and another at its second word."""
+    return phrases & np.append(phrases[1:], False)[: len(phrases)]
 
 
 def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Words]]:
@@ -117,52 +119,43 @@ def _bits(counted: DataFrame, least: int) -> np.ndarray:
     return found
 
 
-def frequent_buckets(texts: DataFrame, least: int) -> bytes:
-    """One bit for each bucket: whether its words, pairs and triples occur ``least`` times together.
+def _count_short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, words in _by_language(batches):
+        yield words.counted(np.arange(len(words.codes)), 1)
+        yield words.counted(np.flatnonzero(words.goes_on), 2)
+
+
+def frequent_buckets(texts: DataFrame, least: int, most_words: int) -> bytes:
+    """One bit for each bucket: whether its phrases occur ``least`` times together.
 
     A phrase that occurs so often has such bits for all that it consists of, so
-    what lacks them can be left out without a loss. Triples are only counted
-    where both of their pairs are frequent.
+    what lacks them can be left out without a loss. Longer phrases are only
+    counted where both phrases of a word less are frequent.
     """
-    context = texts.sparkSession.sparkContext
+    bits = _bits(texts.mapInArrow(_count_short, BUCKETS), least)
+    for size in range(3, most_words + 1):
+        shorter = texts.sparkSession.sparkContext.broadcast(bits.tobytes())
 
-    def count(shared):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def run(batches: Iterator[pa.RecordBatch], size=size, shorter=shorter) -> Iterator[pa.RecordBatch]:
             for _, words in _by_language(batches):
-                runs = words.runs(shared.value)
-                if shared.value is None:
-                    sizes = {1: runs[0], 2: runs[1]}
-                else:
-                    sizes = {3: two_pairs(runs[1])}
-                for size, starts in sizes.items():
-                    at, times = words.numbered(np.flatnonzero(starts), size)
-                    yield pa.RecordBatch.from_arrays([pa.array(words.buckets(at, size), pa.int32()), pa.array(times, pa.int64())], names=["bucket", "n"])
-
-        return texts.mapInArrow(run, "bucket int, n long")
+                yield words.counted(np.flatnonzero(overlapping(words.runs(shorter.value, size - 1)[-1])), size)
 
-    pairs = _bits(count(context.broadcast(None)), least)
-    return (pairs | _bits(count(context.broadcast(pairs.tobytes())), least)).tobytes()
+        bits |= _bits(texts.mapInArrow(run, BUCKETS), least)
+    return bits.tobytes()
 
 
 def longest_phrases(texts: DataFrame, frequent: bytes, most_words: int) -> DataFrame:
     """Rows (lang, phrase, n): the longest phrase that starts at each word, and how often.
 
-    It ends with its piece of text, after ``most_words``, or where a pair or
-    triple is rare. Rare words start none. A row with a null phrase counts all words.
+    It ends with its piece of text, after ``most_words``, or where it
+    would become rare. Rare words start none. A row with a null phrase counts all words.
     """
     bits = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for language, words in _by_language(batches):
-            count = len(words.codes)
-            singles, pairs, triples = words.runs(bits.value)
-            triples = np.append(triples, np.zeros(most_words, bool))
-            going = singles & pairs
-            sizes = singles.astype(np.int8) + going
-            for k in range(most_words - 2):
-                going = going & triples[k : k + count]
-                sizes += going
-            phrases, numbers = [pa.array([None], pa.large_string())], [[count]]
+            sizes = np.sum(words.runs(bits.value, most_words), axis=0)
+            phrases, numbers = [pa.array([None], pa.large_string())], [[len(words.codes)]]
             for size in range(1, most_words + 1):
                 at, times = words.numbered(np.flatnonzero(sizes == size), size)
                 parts = [words.words.take(pa.array(words.codes[at + k])) for k in range(size)]
@@ -192,7 +185,7 @@ def collocations(docs: DataFrame, least: int = LEAST_COUNT, top: int = TOP_PHRAS
     """
     folder = new_workspace(docs.sparkSession, "collocations")
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    longest_phrases(texts, frequent_buckets(texts, least), most_words).write.parquet(f"{folder}/longest")
+    longest_phrases(texts, frequent_buckets(texts, least, most_words), most_words).write.parquet(f"{folder}/longest")
     longest = docs.sparkSession.read.parquet(f"{folder}/longest")
 
     # Each longest phrase passes through the nodes of all phrases that it begins with.
