@@ -52,7 +52,7 @@ def test_correction_moves_trip_and_empties_old_partition(spark):
     rows = wh.read("silver_trips").collect()
     assert len(rows) == 1 and rows[0].total_amount == 25.0 and rows[0].ingestion_date == dt.date(2024, 3, 10)
     parts = [r[0] for r in spark.sql(f"SHOW PARTITIONS {wh.table('silver_trips')}").collect()]
-    assert parts == ["ingestion_date=2024-03-10"]
+    assert parts == ["pickup_month=2024-01-01"]
     # Rerunning with no new bronze rows changes nothing.
     loads.load_silver_trips(wh)
     assert [tuple(r) for r in wh.read("silver_trips").collect()] == [tuple(r) for r in rows]

@@ -56,7 +56,6 @@ def test_dimension_joins_are_broadcast(loaded):
 def test_marks_reach_the_scan(loaded):
     mark = 1_700_000_000_000_000
     plan = plan_of(loads.silver_batch(loaded, mark))
-    assert "PartitionFilters" in plan and "ingestion_date" in plan.split("PartitionFilters", 1)[1].split("\n")[0]
     pushed = [line for line in plan.splitlines() if "PushedFilters" in line]
     assert any("ingestion_ts" in line for line in pushed)
 

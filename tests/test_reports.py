@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows, duck_for, rows_of_duck, rows_of_spark, sf_dir
-from tripstar.plans import checks, reports
+from tripstar.plans import checks, reports, trip_versions
 
 REPORTS = [
     (reports, "daily_trip_summary"),
@@ -26,6 +26,10 @@ REPORTS = [
     (reports, "zone_daily_activity"),
     (reports, "zone_name_history"),
     (reports, "trip_revision_summary"),
+    (trip_versions, "revenue_restatements"),
+    (trip_versions, "revenue_net_of_reversals"),
+    (trip_versions, "peak_trips_in_progress"),
+    (trip_versions, "publish_trip_mart"),
     (checks, "dq_vendor_values"),
     (checks, "dq_bad_timestamps"),
     (checks, "dq_flag_values"),

@@ -79,7 +79,7 @@ def test_keys_unique_and_covered(built):
 def test_emptied_partition_is_dropped(spark, built):
     # The July file lands again on 2024-09-20: every trip of the first landing
     # moves to the later partition, leaving the 2024-08-10 partition empty.
-    parts = [r[0] for r in spark.sql(f"SHOW PARTITIONS {built.table('silver_trips')}").collect()]
+    parts = [r[0] for r in spark.sql(f"SHOW PARTITIONS {built.table('fact_trips')}").collect()]
     assert "ingestion_date=2024-08-10" not in parts
     assert "ingestion_date=2024-09-20" in parts
     fact_dates = {r[0] for r in built.read("fact_trips").select("ingestion_date").distinct().collect()}

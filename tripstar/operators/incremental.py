@@ -52,3 +52,10 @@ def merge_rows(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     """
     keys = source.select(key).where(F.col(key).isNotNull())
     return target.join(keys, key, "left_anti").unionByName(source.select(*target.columns))
+
+
+def keep_earlier_dates(target: DataFrame, source: DataFrame, key: str, column: str) -> DataFrame:
+    """Source rows whose ``column`` lists the ingestion dates of all versions that they replace."""
+    known = target.select(key, F.array_union(column, F.array("ingestion_date")).alias("_known"))
+    listed = F.coalesce(F.col("_known"), F.col(column)).alias(column)
+    return source.join(known, key, "left").select(*[listed if c == column else F.col(c) for c in source.columns])

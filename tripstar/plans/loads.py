@@ -28,13 +28,17 @@ from pyspark.sql import functions as F
 
 from ..operators import bronze as bronze_ops
 from ..operators import gold as gold_ops
-from ..operators import quality
+from ..operators import quality, reports, versions
 from ..operators import silver as silver_ops
 from ..operators.incremental import high_water_mark, mark_literal, since
+from ..schemas import EARLIER_DATES, TRIP_MART
+from ..sources import raw
 from ..sources.catalog import Warehouse
-from ..sources.tables import append, partition_values, put_partitions, upsert
+from ..sources.tables import append, put_partitions, upsert
 
 Halt = Callable[[str], None]
+# How rows are sorted within each file of the fact.
+FACT_ORDER = ["pickup_location_key", "dropoff_location_key", "trip_key"]
 
 
 def load_bronze_trips(wh: Warehouse, raw_rows: DataFrame, ingestion_ts: Column | None = None) -> None:
@@ -47,6 +51,20 @@ def load_bronze_trips(wh: Warehouse, raw_rows: DataFrame, ingestion_ts: Column |
     append(bronze_ops.to_bronze(raw_rows, ingestion_ts, with_delivery=True), wh.table("bronze_trips"))
 
 
+def load_trip_files(wh: Warehouse, pattern: str, load_time: dt.datetime | None = None) -> None:
+    """Append all trip files that match a pattern to bronze, in one job: all of them or none.
+
+    Their columns and types may differ from file to file. Every row is stamped
+    with ``load_time`` (else the current time).
+    """
+    stamp = F.lit(load_time or dt.datetime.now(dt.timezone.utc)).cast("timestamp")
+    rows = raw.trip_files(wh.spark, pattern)
+    for column, value in {"source_file": F.col(raw.FILE_NAME), "delivered_at": stamp}.items():
+        if column not in rows.columns:
+            rows = rows.withColumn(column, value)
+    load_bronze_trips(wh, rows, stamp)
+
+
 def put_bronze_trips(wh: Warehouse, raw_rows: DataFrame) -> None:
     """Load whole deliveries into bronze so that a repeated attempt never doubles their rows."""
     put_partitions(bronze_ops.to_bronze(raw_rows, with_delivery=True), wh.table("bronze_trips"))
@@ -74,25 +92,17 @@ def load_silver_trips(wh: Warehouse, halt: Halt | None = None, replay_from: int
     Returns the mark that the load read from, from which the rows this load wrote
     can be read back (see :func:`silver_batch`).
     """
-    silver = wh.read("silver_trips")
-    mark = _from_mark(high_water_mark(silver.where(F.col("ingestion_date") >= _latest_date(silver))), replay_from)
+    mark = _from_mark(high_water_mark(wh.read("silver_trips")), replay_from)
     batch = silver_ops.latest_trips(
         silver_ops.clean_trips(since(wh.read("bronze_trips"), mark, inclusive=True))
     )
-    upsert(wh, "silver_trips", batch, "trip_id", halt=halt)
+    upsert(wh, "silver_trips", batch, "trip_id", sort_by=["ingestion_ts", "trip_id"], halt=halt)
     return mark
 
 
-def _latest_date(df: DataFrame):
-    """The newest ``ingestion_date`` partition (from the file listing), so a
-    mark scans one partition only."""
-    values = partition_values(df, "ingestion_date")
-    return F.lit(values[-1] if values else "1970-01-01").cast("date")
-
-
-def silver_batch(wh: Warehouse, mark: int) -> DataFrame:
-    """Silver rows at or after a mark, pruned to the matching partitions."""
-    return since(wh.read("silver_trips"), mark, inclusive=True, date_column="ingestion_date")
+def silver_batch(wh: Warehouse, mark: int, with_hidden: bool = False) -> DataFrame:
+    """Silver rows at or after a mark; row groups of older versions are skipped."""
+    return since(wh.read("silver_trips", with_hidden), mark, inclusive=True)
 
 
 def load_quarantine(wh: Warehouse) -> None:
@@ -145,14 +155,32 @@ def load_fact_trips(wh: Warehouse, halt: Halt | None = None, replay_from: int |
 
     The fact is partitioned by ``ingestion_date`` and each partition is sorted
     by the two location keys. ``replay_from`` is as in :func:`load_silver_trips`.
+    Silver knows under which dates earlier versions of a trip came, so only
+    those partitions are searched for rows to replace.
     """
-    fact = wh.read("fact_trips")
-    mark = _from_mark(high_water_mark(fact.where(F.col("ingestion_date") >= _latest_date(fact))), replay_from)
-    trips = silver_batch(wh, mark)
+    newest = wh.partitions("fact_trips")[-1:]
+    mark = high_water_mark(wh.read("fact_trips").where(F.col("ingestion_date") >= F.lit(newest[0]).cast("date"))) if newest else 0
+    put_facts(wh, silver_batch(wh, _from_mark(mark, replay_from), with_hidden=True), halt)
+
+
+def put_facts(wh: Warehouse, trips: DataFrame, halt: Halt | None = None) -> None:
+    """Resolve the keys of stored silver trips and upsert them into the fact."""
+    earlier = trips.select(F.explode(F.col(EARLIER_DATES).cast("array<string>"))).distinct().collect()
     rows = gold_ops.fact_rows(
         trips, wh.read("dim_date"), wh.read("dim_locations"), wh.read("dim_payments")
     )
     upsert(
         wh, "fact_trips", rows, "trip_key",
-        sort_by=["pickup_location_key", "dropoff_location_key", "trip_key"], halt=halt,
+        sort_by=FACT_ORDER, halt=halt,
+        held_in=[r[0] for r in earlier],
     )
+
+
+def publish_trip_mart(wh: Warehouse, trips: DataFrame, silver_zones: DataFrame) -> None:
+    """Replace the trip mart by a row for each of the trips, month by month in storage."""
+    rows = versions.trip_mart(trips, reports.zone_name_history(silver_zones))
+    rows.select(*wh.read("trip_mart").columns).hint("rebalance", "pickup_month").write.insertInto(wh.table("trip_mart"), overwrite=True)
+
+
+def read_trip_mart(wh: Warehouse) -> DataFrame:
+    return wh.read("trip_mart").select(*TRIP_MART.fieldNames())

@@ -96,6 +96,16 @@ SILVER_TRIPS = _struct(
     "cbd_congestion_fee double, total_amount double, payment_type string, "
     "trip_type string, ingestion_ts timestamp, ingestion_date date"
 )
+# Silver trips as stored: with the dates under which earlier versions of the
+# trip were ingested, and in a partition that a trip never leaves, since its
+# pickup time is part of its id.
+EARLIER_DATES = "earlier_ingestion_dates"
+PICKUP_MONTH = "pickup_month"
+STORED_SILVER_TRIPS = T.StructType([
+    *SILVER_TRIPS.fields,
+    T.StructField(EARLIER_DATES, T.ArrayType(T.DateType())),
+    T.StructField(PICKUP_MONTH, T.DateType()),
+])
 SILVER_ZONES = _struct(
     "location_id bigint, borough string, zone string, service_zone string, "
     "ingestion_ts timestamp"
@@ -119,6 +129,15 @@ FACT_TRIPS = _struct(
     "trip_duration_seconds bigint, ingestion_ts timestamp, ingestion_date date"
 )
 
+TRIP_MART = _struct(
+    "trip_id string, pickup_month string, pickup_datetime timestamp_ntz, "
+    "dropoff_datetime timestamp_ntz, day_name string, is_weekend boolean, vendor_id bigint, "
+    "rate_code string, trip_type string, payment_type string, pickup_borough string, "
+    "pickup_zone string, dropoff_borough string, dropoff_zone string, passenger_count bigint, "
+    "trip_distance double, trip_duration_seconds bigint, fare_amount double, "
+    "tip_amount double, tolls_amount double, total_amount double"
+)
+
 HOURLY_PICKUPS = _struct(
     "window_start timestamp, window_end timestamp, PULocationID bigint, trips bigint, "
     "window_key string, window_month date"

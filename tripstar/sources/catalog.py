@@ -25,6 +25,12 @@ class TableSpec:
     comment: str
     partition_by: str | None = None
     defaults: dict = field(default_factory=dict)
+    # The partition of each row, if it follows from the row and a key never changes it.
+    partition_from: str | None = None
+    # A column with every earlier value of ``ingestion_date`` of a key.
+    earlier_dates: str | None = None
+    # Stored columns that readers of the table do not see.
+    hidden: tuple[str, ...] = ()
 
 
 LAYERS = {
@@ -40,12 +46,16 @@ _QUARANTINE = StructType(
 
 TABLES = {
     "bronze_trips": TableSpec("bronze", "green_tripdata", schemas.DELIVERED_TRIPS,
-                              "Trip rows appended per delivery", partition_by=schemas.DELIVERY_KEY),
+                              "Trip rows appended per delivery", partition_by=schemas.DELIVERY_KEY,
+                              hidden=(schemas.DELIVERY_KEY,)),
     "bronze_zones": TableSpec("bronze", "taxi_zone_lookup", schemas.BRONZE_ZONES,
                               "Zone reference rows as delivered",
                               defaults={"ingestion_ts": "current_timestamp()"}),
-    "silver_trips": TableSpec("silver", "green_tripdata", schemas.SILVER_TRIPS,
-                              "One row per trip_id, newest version", partition_by="ingestion_date"),
+    "silver_trips": TableSpec("silver", "green_tripdata", schemas.STORED_SILVER_TRIPS,
+                              "One row per trip_id, newest version", partition_by=schemas.PICKUP_MONTH,
+                              partition_from="trunc(pickup_datetime, 'month')",
+                              earlier_dates=schemas.EARLIER_DATES,
+                              hidden=(schemas.EARLIER_DATES, schemas.PICKUP_MONTH)),
     "silver_zones": TableSpec("silver", "taxi_zone_lookup", schemas.SILVER_ZONES,
                               "Trimmed zone versions"),
     "quarantine": TableSpec("silver", "quarantined_trips", _QUARANTINE,
@@ -58,9 +68,13 @@ TABLES = {
                           "One row per date seen in a trip"),
     "fact_trips": TableSpec("gold", "fact_trips", schemas.FACT_TRIPS,
                             "One row per trip with dimension keys", partition_by="ingestion_date"),
+    "trip_mart": TableSpec("gold", "trip_mart", schemas.TRIP_MART,
+                           "One readable row per trip with the names of its day",
+                           partition_by="pickup_month"),
     "hourly_pickups": TableSpec("gold", "hourly_pickups", schemas.HOURLY_PICKUPS,
                                 "Live bronze trip counts per pickup hour and zone",
-                                partition_by="window_month"),
+                                partition_by="window_month",
+                                partition_from="trunc(window_start, 'month')"),
 }
 GOLD_TABLES = ["dim_locations", "dim_payments", "dim_date", "fact_trips"]
 
@@ -122,18 +136,22 @@ class Warehouse:
         self.create_tables()
         return self
 
-    def read(self, key: str):
+    def read(self, key: str, with_hidden: bool = False):
         """The table's current contents (see ``refresh_reads``)."""
         name = self.table(key)
         if self.refresh_reads:
             self.spark.catalog.refreshTable(name)
         table = self.spark.table(name)
-        return table.drop(schemas.DELIVERY_KEY) if key == "bronze_trips" else table
+        return table if with_hidden else table.drop(*TABLES[key].hidden)
+
+    def partitions(self, key: str) -> list[str]:
+        """Partition values of a table in order, from the catalog alone."""
+        rows = self.spark.sql(f"SHOW PARTITIONS {self.table(key)}").collect()
+        return sorted(r[0].split("=", 1)[1] for r in rows)
 
     def deliveries(self) -> set[str]:
-        """Keys of the trip deliveries in bronze, from the catalog's partitions."""
-        rows = self.spark.sql(f"SHOW PARTITIONS {self.table('bronze_trips')}").collect()
-        return {r[0].split("=", 1)[1] for r in rows}
+        """Keys of the trip deliveries in bronze."""
+        return set(self.partitions("bronze_trips"))
 
     def path(self, key: str) -> str:
         """Storage folder of a table (a streaming source reads new files there)."""

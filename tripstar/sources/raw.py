@@ -8,8 +8,12 @@ bad value never fails a load; columns a layout lacks are filled with NULL.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
+import pandas as pd
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,20 +31,23 @@ from ..schemas import (
 TYPED_TRIPS = "trip_records"
 TEXT_TRIPS = "trip_records_text"
 ZONES = "zone_lookup"
+# Added column: the name of the file that a row was read from.
+FILE_NAME = "_file_name"
 
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_trip_files(spark: SparkSession, *paths: str) -> DataFrame:
+def read_trip_files(spark: SparkSession, *paths: str, with_name: bool = False) -> DataFrame:
     """Trip files of one schema at paths or globs, keeping only the named trip columns.
 
     Column pruning reaches the Parquet scan: other columns are never read.
+    With ``with_name``, ``FILE_NAME`` tells which file a row is from.
     """
     df = spark.read.parquet(*paths)
     keep = [c for c in TRIP_COLUMNS + DELIVERY_COLUMNS if c in df.columns]
-    return df.select(*keep)
+    return df.select(*keep, *([F.col("_metadata.file_name").alias(FILE_NAME)] if with_name else []))
 
 
 def canonical_trips(df: DataFrame) -> DataFrame:
@@ -72,25 +79,48 @@ def canonical_trips(df: DataFrame) -> DataFrame:
         else:
             assert name in DOUBLE_COLUMNS
             cols.append(tf.to_double(F.col(name), source).alias(name))
-    extra = [F.col(c) for c in DELIVERY_COLUMNS if c in types]
+    extra = [F.col(c) for c in [*DELIVERY_COLUMNS, FILE_NAME] if c in types]
     return df.select(*cols, *extra)
 
 
-def _canonical_files(spark: SparkSession, path: str) -> DataFrame:
-    """Rows of all trip files at a path, however their columns and types differ.
+def _layouts(paths: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The names and types of each file's columns, from its footer alone."""
+    for batch in paths:
+        layouts = []
+        for path in batch["path"]:
+            store, name = FileSystem.from_uri(path)
+            with store.open_input_file(name) as file:
+                layouts.append(" ".join(f"{f.name}:{f.type}" for f in pq.read_schema(file) if f.name in TRIP_COLUMNS + DELIVERY_COLUMNS))
+        yield pd.DataFrame({"path": batch["path"], "layout": layouts})
+
+
+def files_by_layout(spark: SparkSession, files: list[str]) -> list[list[str]]:
+    """Group Parquet files whose trip columns have the same names and types.
+
+    Tasks read the footers, so that planning does not slow down with the number of files.
+    """
+    slices = min(len(files), 4 * spark.sparkContext.defaultParallelism)
+    paths = spark.createDataFrame([(file,) for file in files], "path string").repartition(slices)
+    found = paths.mapInPandas(_layouts, "path string, layout string").groupBy("layout").agg(F.sort_array(F.collect_list("path")))
+    return [row[1] for row in found.sort("layout").collect()]
 
-    Files are read in groups of one schema each, since Parquet readers apply a
+
+def trip_files(spark: SparkSession, path: str) -> DataFrame:
+    """Canonical rows of all trip files at a path or pattern, however their columns and types differ.
+
+    Files are read in groups of one layout each, since Parquet readers apply a
     single schema to all files of a read: a column that one file lacks, or
-    types differently, would be lost or fail. Only file footers are looked at.
+    types differently, would be lost or fail.
     """
-    whole = spark.read.parquet(path)
-    files = whole.inputFiles()
-    groups: dict[str, list[str]] = {}
-    for file in files if len(files) > 1 else []:
-        groups.setdefault(spark.read.parquet(file).schema.json(), []).append(file)
+    files = spark.read.parquet(path).inputFiles()
+    groups = files_by_layout(spark, files) if len(files) > 1 else []
     if len(groups) < 2:
-        return canonical_trips(read_trip_files(spark, path))
-    return reduce(DataFrame.unionByName, (canonical_trips(read_trip_files(spark, *group)) for group in groups.values()))
+        return canonical_trips(read_trip_files(spark, path, with_name=True))
+    return reduce(DataFrame.unionByName, (canonical_trips(read_trip_files(spark, *group, with_name=True)) for group in groups))
+
+
+def _canonical_files(spark: SparkSession, path: str) -> DataFrame:
+    return trip_files(spark, path).drop(FILE_NAME)
 
 
 def typed_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ being read. An upsert therefore runs in two steps, with a durable hand-off
 between them:
 
 1. **Stage.** Find the partitions affected by the source (those holding a
-   source key and those receiving a source row), compute their merged
+   source key and those receiving a source row; where a key never changes its
+   partition they are the same, and no key is searched), compute their merged
    contents, write them to a staging folder under the warehouse, then write a
    small manifest. The manifest is the commit point.
 2. **Replace.** Overwrite the affected partitions from staging (dynamic
@@ -31,7 +32,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.incremental import merge_rows
+from ..operators.incremental import keep_earlier_dates, merge_rows
 from ..session import conf
 from .catalog import TABLES, Warehouse
 
@@ -84,6 +85,7 @@ class PendingReplacement:
     affected: list[str]
     created: float
     sort_by: list[str]
+    split_bytes: int | None = None
 
     def to_json(self) -> str:
         return json.dumps(self.__dict__)
@@ -155,6 +157,7 @@ def stage_upsert(
     key: str,
     sort_by: Sequence[str] = (),
     skip_unchanged: bool = False,
+    held_in: Sequence[str] | None = None,
 ) -> PendingReplacement | None:
     """Stage an upsert of ``source`` into warehouse table ``key_name`` on ``key``.
 
@@ -163,6 +166,9 @@ def stage_upsert(
     costs the size of the partitions it touches, not of the table. One job
     checks the keys and finds the affected partitions; one job writes staging.
 
+    ``held_in`` names the partitions that can hold a source key besides those
+    that receive one; then keys are searched in these alone.
+
     With ``skip_unchanged`` the source rows identical to the row they would
     replace are dropped first (one more job), so partitions whose rows would
     only be rewritten unchanged are left alone.
@@ -173,6 +179,10 @@ def stage_upsert(
     target = spark.table(table)
     part = spec.partition_by
 
+    if spec.partition_from:
+        source = source.withColumn(part, F.expr(spec.partition_from))
+    if spec.earlier_dates:
+        source = source.withColumn(spec.earlier_dates, F.array().cast("array<date>"))
     source = source.select(*target.columns).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         keys = source.select(key)
@@ -184,11 +194,16 @@ def stage_upsert(
         probes = repeated.unionByName(
             source.select(F.lit("rows").alias("kind"), F.lit(None).cast("string").alias("value")).limit(1)
         )
-        if part:
-            holding = target.select(key, part).join(keys, key, "left_semi").select(part)
+        if part and not spec.partition_from:
+            searched = target.select(key, part)
+            if held_in is not None:
+                searched = searched.where(F.col(part).cast("string").isin(list(held_in)))
+            holding = searched.join(keys, key, "left_semi").select(part)
             probes = probes.unionByName(
                 holding.distinct().select(F.lit("holding").alias("kind"), F.col(part).cast("string").alias("value"))
-            ).unionByName(
+            )
+        if part:
+            probes = probes.unionByName(
                 source.select(part).distinct().select(
                     F.lit("receiving").alias("kind"), F.col(part).cast("string").alias("value")
                 )
@@ -199,10 +214,12 @@ def stage_upsert(
             return None
         if "repeated" in kinds:
             raise DuplicateKeyError(f"merge source for {table} holds a {key} more than once")
-        held = sorted({r.value for r in found if r.kind == "holding" and r.value is not None})
+        held = sorted({r.value for r in found if r.kind in ("holding", "receiving") and r.value is not None})
         affected = sorted({r.value for r in found if r.kind in ("holding", "receiving") and r.value is not None})
         if part and held and skip_unchanged:
-            narrowed = _drop_unchanged(source, target.where(F.col(part).cast("string").isin(held)), key, part)
+            narrowed = _drop_unchanged(
+                source, target.where(F.col(part).cast("string").isin(held)), key, part, spec.hidden
+            )
             if narrowed is None:
                 return None
             source.unpersist()
@@ -211,26 +228,52 @@ def stage_upsert(
         order = list(sort_by or [key])
         if part:
             existing = target.where(F.col(part).cast("string").isin(affected))
+            if spec.earlier_dates:
+                source = keep_earlier_dates(existing, source, key, spec.earlier_dates)
             merged = merge_rows(existing, source, key).hint("rebalance", part)
             merged = merged.sortWithinPartitions(part, *order)
         else:
             merged = merge_rows(target, source, key).sortWithinPartitions(*order)
 
-        run = f"{wh.staging}/{spec.layer}_{spec.name}/{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
-        writer = merged.write.mode("overwrite")
-        if part:
-            writer = writer.partitionBy(part)
-        writer.parquet(f"{run}/data")
+        return stage_partitions(wh, key_name, merged, affected, order)
     finally:
         source.unpersist()
+
+
+def stage_partitions(
+    wh: Warehouse,
+    key_name: str,
+    rows: DataFrame,
+    affected: Sequence[str],
+    sort_by: Sequence[str],
+    split_bytes: int | None = None,
+) -> PendingReplacement:
+    """Write the new contents of whole partitions to staging, then their manifest.
+
+    Partitions that are ``affected`` but get no rows are dropped. Staged files
+    below ``split_bytes`` are copied whole, so that the table gets no smaller ones.
+    """
+    spec = TABLES[key_name]
+    run = f"{wh.staging}/{spec.layer}_{spec.name}/{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
+    writer = rows.write.mode("overwrite")
+    if spec.partition_by:
+        writer = writer.partitionBy(spec.partition_by)
+    writer.parquet(f"{run}/data")
     pending = PendingReplacement(
-        table=table, path=run, partition_by=part, affected=affected, created=time.time(), sort_by=order
+        table=wh.table(key_name), path=run, partition_by=spec.partition_by, affected=list(affected),
+        created=time.time(), sort_by=list(sort_by), split_bytes=split_bytes,
     )
-    _write_text(spark, f"{run}/manifest", pending.to_json())
+    _write_text(wh.spark, f"{run}/manifest", pending.to_json())
     return pending
 
 
-def _drop_unchanged(source: DataFrame, current: DataFrame, key: str, part: str):
+def replace_partitions(wh: Warehouse, pending: PendingReplacement) -> None:
+    """Apply a replacement that this run staged, and remove its staged rows."""
+    apply_replacement(wh.spark, pending)
+    remove_tree(wh.spark, f"{pending.path}/data")
+
+
+def _drop_unchanged(source: DataFrame, current: DataFrame, key: str, part: str, hidden: Sequence[str]):
     """Source rows that differ from the target's current row, and the partitions they touch.
 
     A source row equal in every column to the target row it would replace
@@ -239,7 +282,7 @@ def _drop_unchanged(source: DataFrame, current: DataFrame, key: str, part: str):
     when nothing changes.
     """
     same = None
-    for c in current.columns:
+    for c in (c for c in current.columns if c not in hidden):
         eq = F.col(f"s.{c}").eqNullSafe(F.col(f"t.{c}"))
         same = eq if same is None else same & eq
     changed = (
@@ -270,7 +313,10 @@ def apply_replacement(
     target = spark.table(pending.table)
     staged = spark.read.schema(target.schema).parquet(f"{pending.path}/data")
     if pending.partition_by:
-        with conf(spark, spark__sql__sources__partitionOverwriteMode="dynamic"):
+        settings = {"spark__sql__sources__partitionOverwriteMode": "dynamic"}
+        if pending.split_bytes:
+            settings["spark__sql__files__maxPartitionBytes"] = str(pending.split_bytes)
+        with conf(spark, **settings):
             # Large staged files are read in splits of several, so each task sorts again.
             rows = staged.select(*target.columns).sortWithinPartitions(pending.partition_by, *pending.sort_by)
             rows.write.insertInto(pending.table, overwrite=True)
@@ -299,9 +345,10 @@ def upsert(
     sort_by: Sequence[str] = (),
     halt: Callable[[str], None] | None = None,
     skip_unchanged: bool = False,
+    held_in: Sequence[str] | None = None,
 ) -> bool:
     """Stage and apply an upsert; staging of this run is removed once applied."""
-    pending = stage_upsert(wh, key_name, source, key, sort_by, skip_unchanged)
+    pending = stage_upsert(wh, key_name, source, key, sort_by, skip_unchanged, held_in)
     if pending is None:
         return False
     if halt:
