@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from ..session import new_workspace
 from . import word_hashes as wh
 from .components import connected_components
+from .numbered_rows import number_rows
 
 SHINGLE_WORDS = 5
 # Documents link when 100 * |A & B| >= PERCENT * |A | B|.
@@ -235,9 +236,15 @@ def near_duplicates(
 
 
 def without_near_duplicates(docs: DataFrame, percent: int = PERCENT, collection_keys: int = COLLECTION_KEYS) -> DataFrame:
-    """The documents without those that are near copies of one with a smaller doc_id."""
-    copies = near_duplicates(docs, percent=percent, collection_keys=collection_keys).where(~F.col("kept")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near copies, and every other document.
+
+    Rows are told apart by numbers of their own, so a null or repeated doc_id
+    never removes a text that has no copy, and of repeated rows one stays.
+    """
+    rows = number_rows(docs, f"{new_workspace(docs.sparkSession, 'documents')}/rows")
+    found = near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text"), percent=percent, collection_keys=collection_keys)
+    copies = found.where(~F.col("kept")).select(F.col("doc_id").alias("row"))
+    return rows.join(copies, "row", "left_anti").select("doc.*")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
