@@ -12,15 +12,24 @@ from tripstar.session import new_workspace
 # documents at the threshold miss each other with a probability of 0.0004.
 NEAR_COPY_PERCENT = 80
 NEAR_COPY_KEYS = 12
+# Bytes of rows that travel to and from Python at a time. Executors keep the memory
+# of the largest batch, so small ones leave room for the stages that follow.
+BATCH_BYTES = 4 << 20
+
+
+def limit_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier, trained on the labels table, rejects go."""
+    limit_batches(spark)
     return toxicity.without_toxic(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies stays."""
+    limit_batches(spark)
     return near_duplicates.without_near_duplicates(docs, NEAR_COPY_PERCENT, NEAR_COPY_KEYS)
 
 
@@ -36,6 +45,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its very bytes."""
+    limit_batches(spark)
     ranks = byte_pairs.rank_file()
     decoded = byte_pairs.decode(byte_pairs.encode(docs, ranks), ranks)
     same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
