@@ -281,10 +281,19 @@ def training_texts(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCS
 
 
 def fit(docs: DataFrame, labels: DataFrame, training_docs: int = TRAINING_DOCS) -> Model:
-    """Train on the labelled documents that are not held out."""
-    sample = training_texts(docs, labels, training_docs).toPandas()
-    texts = [x if isinstance(x, str) else None for x in sample["text"]]
-    return train(texts, sample["toxic"].to_numpy())
+    """Train on the labelled documents that are not held out, in one task; only the model comes back."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sample = pa.Table.from_batches(batches, schema)
+        model = train(sample.column("text").to_pylist(), np.array(sample.column("toxic").to_pylist(), int))
+        yield pa.RecordBatch.from_arrays([pa.array([part.tobytes()], pa.binary()) for part in model], names=["weights", "curve"])
+
+    schema = pa.schema([("text", pa.string()), ("toxic", pa.int64())])
+    sample = training_texts(docs, labels, training_docs).select("doc_id", F.col("text").cast("string"), F.col("toxic").cast("long"))
+    found = sample.repartition(1).sortWithinPartitions("doc_id").select("text", "toxic").mapInArrow(run, "weights binary, curve binary").collect()
+    if not found:  # no labels at all
+        return train([], np.array([]))
+    return Model(np.frombuffer(found[0].weights, np.float32), np.frombuffer(found[0].curve, np.float64))
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
