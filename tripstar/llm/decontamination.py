@@ -46,13 +46,9 @@ def phrases(benchmark: DataFrame, window: int) -> DataFrame:
 
 
 def store_postings(docs: DataFrame, terms: DataFrame, path: str) -> DataFrame:
-    """Write the positional index of ``terms`` over whole documents, and read it back.
-
-    Terms are folded to lower case in full here, which may merge a few words
-    that differ in letters such as Ä and ä; matches are compared exactly later.
-    """
-    words = F.concat(words_of(F.lower("text")), F.array(F.lit(_END)))
-    vocabulary = terms.select(F.explode(F.array(F.lower("term"), F.lit(_END))).alias("term")).distinct()
+    """Write the positional index of ``terms`` over whole documents, and read it back."""
+    words = F.concat(words_of(F.translate("text", UPPER, LOWER)), F.array(F.lit(_END)))
+    vocabulary = terms.select(F.explode(F.array("term", F.lit(_END))).alias("term")).distinct()
     if vocabulary.count() <= BROADCAST_TERMS:
         vocabulary = F.broadcast(vocabulary)
     exploded = docs.select("doc_id", F.posexplode(words).alias("position", "term"))
@@ -63,7 +59,7 @@ def store_postings(docs: DataFrame, terms: DataFrame, path: str) -> DataFrame:
 def rarest_pairs(found: DataFrame, postings: DataFrame) -> DataFrame:
     """Per phrase, the places of each window's two rarest terms, once per distinct pair."""
     counts = postings.where(F.col("term") != _END).groupBy("term").agg(F.count("*").alias("n"))
-    placed = found.select("phrase", "width", F.posexplode("words").alias("place", "word")).withColumn("term", F.lower("word"))
+    placed = found.select("phrase", "width", F.posexplode("words").alias("place", "term"))
     ranked = placed.join(counts, "term", "left").groupBy("phrase", "width").agg(
         F.sort_array(F.collect_list(F.struct("place", F.coalesce("n", F.lit(0)).alias("n"), "term"))).alias("terms")
     )
