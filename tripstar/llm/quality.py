@@ -45,20 +45,22 @@ RULES = {
 
 def _repeated_words(words: Column) -> Column:
     """Words inside three-word windows that occur twice or more, the first time included."""
-    place_bits = 24
-    mask = F.lit((1 << place_bits) - 1).cast("long")
 
     def window(i: Column) -> Column:
-        """A hash of the window's words, with its place in the lowest bits."""
+        """A hash of the window's words, and its place."""
         three = F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2))
-        return three.bitwiseAND(F.lit(-1 << place_bits).cast("long")).bitwiseOR(i.cast("long"))
+        return F.struct(three.alias("hash"), i.alias("place"))
 
     def same(one: Column, two: Column) -> Column:
-        return F.shiftrightunsigned(one.bitwiseXOR(two), place_bits) == 0
+        """Equal windows; words are compared only where the hashes are equal."""
+        equal = one["hash"] == two["hash"]
+        for k in range(3):
+            equal &= F.get(words, one["place"] + k) == F.get(words, two["place"] + k)
+        return equal
 
     def twice(w: Column) -> Column:
         """Places of windows that equal a neighbour in sorted order."""
-        return F.transform(F.filter(w, lambda x, k: same(x, F.get(w, k + 1)) | same(x, F.get(w, k - 1))), lambda x: x.bitwiseAND(mask))
+        return F.transform(F.filter(w, lambda x, k: same(x, F.get(w, k + 1)) | same(x, F.get(w, k - 1))), lambda x: x["place"].cast("long"))
 
     def add(state: Column, place: Column) -> Column:
         fresh = F.least(F.lit(3), place + 3 - state["end"])
