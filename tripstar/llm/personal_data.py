@@ -24,7 +24,7 @@ IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?+[0-9]){13,}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 # A token with a digit that may be an identifier of a form not listed above.
-IDENTIFIER = r"(?<![A-Za-z0-9@._+-])(?=[A-Za-z@._+-]{0,40}+[0-9])[A-Za-z0-9@._+-]{6,}+"
+IDENTIFIER = r"(?<![A-Za-z0-9@._+-])(?=[A-Za-z@._+-]*+[0-9])[A-Za-z0-9@._+-]{6,}+"
 KINDS = ("email", "ip", "card", "phone")
 
 ROUNDS = 3
