@@ -24,6 +24,17 @@ def test_tokens_decode_to_the_same_bytes(spark):
         assert bytes(row.decoded) == (texts[row.doc_id] or "").encode()
 
 
+def test_long_white_space_is_encoded_as_the_split_pattern_would(spark):
+    path = byte_pairs.rank_file()
+    ranks = byte_pairs.read_ranks(path)
+    gaps = [" " * 20_000, " \n\t\u3000\xa0" * 5_000, "\n" * 10_001 + "\x1c"]
+    for text in [f"{a}{gap}{b}" for gap in gaps for a in ("", "one", "two\x1d") for b in ("", "b", "7 x", "'s", "\x1f.")]:
+        assert byte_pairs.encode_text(text, ranks).tolist() == byte_pairs.encoding(ranks).encode_ordinary(text)
+    longest = " " * 2_000_000 + "end"
+    row = byte_pairs.decode(byte_pairs.encode(spark.createDataFrame([(longest,)], "text string"), path), path).first()
+    assert bytes(row.decoded).decode() == longest
+
+
 def test_toxicity_on_held_out_documents_and_altered_insults(spark):
     # Invented words stand for insults.
     rng = random.Random(5)

@@ -26,6 +26,8 @@ SPLIT_PATTERN = (
 PART_CHARS = 100_000
 # No piece of the split pattern has white space after other characters.
 _SAFE = re.compile(r"\S(?=[ \n])")
+# Runs of white space that are too long for the split pattern, which backtracks in them.
+_LONG_GAP = re.compile(r"[\t-\r \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]{10000,}")
 
 
 def rank_file(folder: str | None = None) -> str:
@@ -39,13 +41,13 @@ def read_ranks(path: str) -> bytes:
         return file.read()
 
 
-@functools.lru_cache(maxsize=2)
-def encoding(ranks: bytes) -> tiktoken.Encoding:
+@functools.lru_cache(maxsize=4)
+def encoding(ranks: bytes, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     """The tokenizer for a rank file's bytes; built once in each Python worker."""
     pairs = (line.split() for line in ranks.splitlines() if line.strip())
     return tiktoken.Encoding(
         "byte-pairs",
-        pat_str=SPLIT_PATTERN,
+        pat_str=pattern,
         mergeable_ranks={base64.b64decode(piece): int(rank) for piece, rank in pairs},
         special_tokens={},
     )
@@ -63,6 +65,18 @@ def safe_parts(text: str, most: int = PART_CHARS) -> Iterator[str]:
     yield text[at:]
 
 
+def encode_text(text: str, ranks: bytes) -> np.ndarray:
+    """Token ids of a text of any length, as the whole split pattern gives them."""
+    ids, at = [], 0
+    for gap in _LONG_GAP.finditer(text):
+        ids += (encoding(ranks).encode_ordinary(p) for p in safe_parts(text[at : gap.start()]))
+        # The last blank before a word is not part of the gap's piece.
+        at = gap.end() - (gap.end() < len(text))
+        ids.append(encoding(ranks, r"\s+").encode_ordinary(text[gap.start() : at]))
+    ids += (encoding(ranks).encode_ordinary(p) for p in safe_parts(text[at:]))
+    return np.concatenate([np.array(x, np.int32) for x in ids])
+
+
 def _with_column(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBatch:
     kept = [k for k in batch.schema.names if k != name]
     return pa.RecordBatch.from_arrays([*(batch.column(k) for k in kept), values], names=[*kept, name])
@@ -81,13 +95,9 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
     ranks = read_ranks(ranks_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoding(ranks)
         for batch in wh.small_batches(batches, "text", 2 << 20):
-            ids, ends = [], [0]
-            for text in batch.column("text").to_pylist():
-                parts = [np.array(encoder.encode_ordinary(p), np.int32) for p in safe_parts(text or "")]
-                ids += parts
-                ends.append(ends[-1] + sum(map(len, parts)))
+            ids = [encode_text(text or "", ranks) for text in batch.column("text").to_pylist()]
+            ends = np.concatenate([[0], np.cumsum([len(x) for x in ids])])
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))
             yield _with_column(batch, "token_ids", lists)
 
