@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows, duck_for, rows_of_duck, rows_of_spark, sf_dir
-from tripstar.plans import checks, reports, trip_versions
+from tripstar.plans import checks, deliveries, reports, trip_versions
 
 REPORTS = [
     (reports, "daily_trip_summary"),
@@ -30,6 +30,8 @@ REPORTS = [
     (trip_versions, "revenue_net_of_reversals"),
     (trip_versions, "peak_trips_in_progress"),
     (trip_versions, "publish_trip_mart"),
+    (deliveries, "reconcile_deliveries"),
+    (deliveries, "find_resent_deliveries"),
     (checks, "dq_vendor_values"),
     (checks, "dq_bad_timestamps"),
     (checks, "dq_flag_values"),

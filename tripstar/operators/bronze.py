@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,15 +32,17 @@ def delivery_key() -> Column:
     return F.concat_ws("-", stamp, F.md5(F.coalesce("source_file", F.lit("")))).alias(DELIVERY_KEY)
 
 
-def to_bronze(raw: DataFrame, ingestion_ts: Column | None = None, with_delivery: bool = False) -> DataFrame:
+def to_bronze(
+    raw: DataFrame, ingestion_ts: Column | None = None, with_delivery: bool = False, keep: Sequence[str] = ()
+) -> DataFrame:
     """Bronze rows of canonical raw trips (see ``sources.raw.canonical_trips``).
 
     Rows with a missing time or pickup after dropoff are dropped; every other
     row is kept, repeats included. ``trip_id`` hashes vendor, both times and
     both zones; the flag defaults to 'Unknown'; times become UTC instants with
     the same wall-clock value; ``ingestion_ts`` is the delivery time unless a
-    load time is given. ``with_delivery`` adds the delivery's key. A narrow,
-    shuffle-free projection.
+    load time is given. ``with_delivery`` adds the delivery's key, and ``keep``
+    names raw columns to pass on. A narrow, shuffle-free projection.
     """
     stamp = F.col("delivered_at") if ingestion_ts is None else ingestion_ts
     kept = raw.where(valid_times())
@@ -60,4 +64,4 @@ def to_bronze(raw: DataFrame, ingestion_ts: Column | None = None, with_delivery:
             assert name in TRIP_COLUMNS
             expr = F.col(name).cast(field.dataType)
         out.append(expr.alias(name))
-    return kept.select(*out, *([delivery_key()] if with_delivery else []))
+    return kept.select(*out, *([delivery_key()] if with_delivery else []), *keep)

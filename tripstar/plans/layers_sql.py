@@ -251,6 +251,10 @@ fact AS (
 BRONZE_SQL = "WITH" + RAW_TRIPS_CTE + "," + BRONZE_CTE
 CLEAN_SQL = BRONZE_SQL + "," + CLEAN_CTE
 SILVER_SQL = CLEAN_SQL + "," + SILVER_CTE
+# Bronze and cleaned rows that also name the file they came in.
+FILE_BRONZE_SQL = BRONZE_SQL.replace("delivered_at AS ingestion_ts", "delivered_at AS ingestion_ts, source_file")
+FILE_CLEAN_SQL = FILE_BRONZE_SQL + "," + CLEAN_CTE.replace("SELECT trip_id", "SELECT source_file, trip_id", 1)
+SILVER_ORDER = _silver_order()
 ZONES_SQL = "WITH" + SILVER_ZONES_CTE
 STAR_SQL = SILVER_SQL + "," + SILVER_ZONES_CTE + "," + DIMENSIONS_CTE + "," + FACT_CTE
 
