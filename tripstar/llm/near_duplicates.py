@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import new_workspace
@@ -29,6 +29,8 @@ PERCENT = 85
 # threshold miss each other in all 81 tables with a probability of 0.0004.
 KEY_HASHES = 3
 COLLECTION_KEYS = 9
+# Table keys that one task makes.
+KEYS_PER_TASK = 1_000_000
 # Shingles compared in one task; larger clusters are compared block by block.
 BLOCK_SHINGLES = 2_000_000
 
@@ -84,7 +86,11 @@ def fingerprints(docs: DataFrame, key_hashes: int, collection_keys: int) -> Data
 
 
 def table_keys(nodes: DataFrame, collection_keys: int) -> DataFrame:
-    """Rows (key, node), one for each table: a pair of keys, one from either collection."""
+    """Rows (key, node), one for each table: a pair of keys, one from either collection.
+
+    As each node becomes many rows, the nodes are first dealt to enough tasks.
+    """
+    tasks = nodes.count() * collection_keys**2 // KEYS_PER_TASK + 1
     tables = np.arange(collection_keys**2, dtype=np.uint64).reshape(collection_keys, -1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,7 +107,7 @@ def table_keys(nodes: DataFrame, collection_keys: int) -> DataFrame:
                 names=["key", "node"],
             )
 
-    return nodes.select("node", "keys").mapInArrow(run, "key long, node long")
+    return nodes.select("node", "keys").repartition(tasks, "node").mapInArrow(run, "key long, node long")
 
 
 def link_sets(sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:
@@ -205,9 +211,9 @@ def near_duplicates(
     classes.write.parquet(f"{folder}/classes")
     classes = spark.read.parquet(f"{folder}/classes")
 
-    keys = table_keys(classes, collection_keys)
-    leaders = keys.groupBy("key").agg(F.min("node").alias("leader"), F.count("*").alias("n")).where("n > 1")
-    candidates = keys.join(leaders, "key").where("node <> leader").select("node", "leader")
+    # Most keys have a single node, so a sort by key takes less room than a table of all keys.
+    leader = F.first("node").over(Window.partitionBy("key").orderBy("node"))
+    candidates = table_keys(classes, collection_keys).select("node", leader.alias("leader")).where("node <> leader")
     clusters = connected_components(candidates).withColumnRenamed("component", "cluster")
 
     sized = clusters.join(classes.select("node", "size"), "node")
