@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pytest
@@ -190,3 +191,22 @@ def test_fare_anomalies_match_brute_force(spark):
     scale = 1.4826 * mad + 0.5
     expected = {r[0] for r in rows if abs((r[4] - med) / scale) > 6.0}
     assert {r.trip_id for r in flagged} == expected == {"big"}
+
+
+def _counted(spark, rows, schema):
+    """Made-up rows, and a counter of how many were computed."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(row):
+        seen.add(1)
+        return row
+
+    return spark.createDataFrame(spark.sparkContext.parallelize(rows, 1).map(count), schema), seen
+
+
+@pytest.mark.parametrize("solve", [graph.pagerank])
+def test_graphs_read_their_edges_once(spark, solve):
+    rows = [(1, 2, 3.0), (2, 1, 1.0), (2, 3, 2.0), (4, 4, 1.0)]
+    edges, seen = _counted(spark, rows, "src bigint, dst bigint, w double")
+    assert solve(edges).count() == 4
+    assert seen.value == len(rows)

@@ -48,6 +48,7 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-12, max
     more than ``max_iter`` rounds.
     """
     spark = edges.sparkSession
+    edges = _cut(edges, 0)  # the trips behind the edges are read once
     out_weight = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     links = edges.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
     links = _cut(links, 0)
