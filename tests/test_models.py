@@ -204,7 +204,7 @@ def _counted(spark, rows, schema):
     return spark.createDataFrame(spark.sparkContext.parallelize(rows, 1).map(count), schema), seen
 
 
-@pytest.mark.parametrize("solve", [graph.pagerank])
+@pytest.mark.parametrize("solve", [graph.pagerank, graph.connected_components])
 def test_graphs_read_their_edges_once(spark, solve):
     rows = [(1, 2, 3.0), (2, 1, 1.0), (2, 3, 2.0), (4, 4, 1.0)]
     edges, seen = _counted(spark, rows, "src bigint, dst bigint, w double")
