@@ -210,3 +210,11 @@ def test_graphs_read_their_edges_once(spark, solve):
     edges, seen = _counted(spark, rows, "src bigint, dst bigint, w double")
     assert solve(edges).count() == 4
     assert seen.value == len(rows)
+
+
+def test_forecast_reads_the_trips_once(spark):
+    day = dt.datetime(2024, 3, 4, 8, 30)
+    rows = [(zone, day, dt.datetime(2024, 4, 1)) for zone in (7, 7, 9, None)]
+    trips, seen = _counted(spark, rows, "pickup_location_id bigint, pickup_datetime timestamp_ntz, ingestion_ts timestamp")
+    assert model_ops.zone_demand_forecast(trips).count() == 2 * 168
+    assert seen.value == len(rows)

@@ -112,24 +112,29 @@ def tip_amount_model(silver: DataFrame, test_percent: int = 20):
     return model, scored
 
 
+def _hours(silver: DataFrame) -> DataFrame:
+    """Pickups per zone, NULL included, and pickup hour.
+
+    ``real`` tells whether any of them can be real: a trip is never picked up after it was delivered.
+    """
+    pickup = F.col("pickup_datetime").cast("timestamp")
+    return silver.groupBy(F.col("pickup_location_id").alias("location_id"), F.date_trunc("hour", pickup).alias("hour")).agg(
+        F.count(F.lit(1)).alias("pickups"), F.max(pickup <= F.col("ingestion_ts")).alias("real")
+    )
+
+
+def _last_real(hours: DataFrame):
+    return hours.where("real").agg(F.max("hour")).first()[0]
+
+
 def hourly_pickups_by_zone(silver: DataFrame) -> DataFrame:
     """Pickups per zone and pickup hour (only hours with pickups)."""
-    return (
-        silver.where(F.col("pickup_location_id").isNotNull())
-        .groupBy(
-            F.col("pickup_location_id").alias("location_id"),
-            F.date_trunc("hour", F.col("pickup_datetime").cast("timestamp")).alias("hour"),
-        )
-        .agg(F.count(F.lit(1)).alias("pickups"))
-    )
+    return _hours(silver.where(F.col("pickup_location_id").isNotNull())).drop("real")
 
 
 def history_end(silver: DataFrame):
     """The last pickup hour that can be real: a trip is never picked up after it was delivered."""
-    latest = silver.where(
-        F.col("pickup_datetime").cast("timestamp") <= F.col("ingestion_ts")
-    ).agg(F.max(F.date_trunc("hour", F.col("pickup_datetime").cast("timestamp")))).first()[0]
-    return latest
+    return _last_real(_hours(silver))
 
 
 def zone_demand_forecast(silver: DataFrame, as_of=None, half_life_weeks: float = 4, horizon_hours: int = 168) -> DataFrame:
@@ -144,10 +149,12 @@ def zone_demand_forecast(silver: DataFrame, as_of=None, half_life_weeks: float =
     generated per zone with ``sequence``/``explode`` and matched to the shape
     by an equi-join on (day of week, hour); the shape has 168 rows.
     """
+    shared_root(silver.sparkSession)
+    hours = _hours(silver).checkpoint()  # the trips are read once
     if as_of is None:
-        as_of = history_end(silver)
+        as_of = _last_real(hours)
     end = F.lit(as_of).cast("timestamp")
-    hourly = hourly_pickups_by_zone(silver).where(F.col("hour") <= end)
+    hourly = hours.where(F.col("location_id").isNotNull() & (F.col("hour") <= end))
     keep = 0.5 ** (1 / (half_life_weeks * 168))  # weight that is left after an hour
     age = (F.unix_timestamp(end) - F.unix_timestamp("hour")) / 3600
     weighed = hourly.withColumn("pickups", F.col("pickups") * F.pow(F.lit(keep), age)).withColumn("age", age)
@@ -160,12 +167,12 @@ def zone_demand_forecast(silver: DataFrame, as_of=None, half_life_weeks: float =
     )
     mean_slot = F.sum("slot_pickups").over(Window.partitionBy()) / 168.0
     shape = by_slot.select("dow", "hod", (F.col("slot_pickups") / mean_slot).alias("shape"))
-    hours = F.sequence(
+    ahead = F.sequence(
         end + F.make_dt_interval(hours=F.lit(1)),
         end + F.make_dt_interval(hours=F.lit(horizon_hours)),
         F.make_dt_interval(hours=F.lit(1)),
     )
-    future = rates.select("location_id", "rate", F.explode(hours).alias("forecast_hour")).select(
+    future = rates.select("location_id", "rate", F.explode(ahead).alias("forecast_hour")).select(
         "location_id", "rate", "forecast_hour",
         F.dayofweek("forecast_hour").alias("dow"), F.hour("forecast_hour").alias("hod"),
     )
