@@ -9,6 +9,7 @@ import pytest
 
 from compare import sf_dir
 from tripstar.operators import gold as gold_ops
+from tripstar.operators import quality
 from tripstar.plans import checks, layers, loads, reports, warehouse
 from tripstar.sources import raw
 
@@ -66,3 +67,9 @@ def test_bronze_load_is_one_stage(spark):
     plan = plan_of(bronze.to_bronze(raw.read_trip_files(spark, raw.table_path(sf_dir("sf0.001"), "trip_records"))
                                     .transform(raw.canonical_trips)))
     assert "Exchange" not in plan
+
+
+def test_only_repeated_trips_are_counted_distinct(spark, small_dir):
+    plan = plan_of(quality.duplicate_trip_ids(layers.bronze_trips(spark, small_dir)))
+    # Plans print from the result down: below the copying of rows for each distinct count stands the filter.
+    assert "(_rows" in plan[plan.index("Expand"):]
