@@ -11,6 +11,7 @@ from compare import sf_dir
 from tripstar.operators import gold as gold_ops
 from tripstar.operators import quality
 from tripstar.plans import checks, layers, loads, reports, warehouse
+from tripstar.session import conf, configure
 from tripstar.sources import raw
 
 
@@ -73,3 +74,12 @@ def test_only_repeated_trips_are_counted_distinct(spark, small_dir):
     plan = plan_of(quality.duplicate_trip_ids(layers.bronze_trips(spark, small_dir)))
     # Plans print from the result down: below the copying of rows for each distinct count stands the filter.
     assert "(_rows" in plan[plan.index("Expand"):]
+
+
+def test_cached_rows_of_a_small_delivery_fill_few_partitions(spark, small_dir):
+    configure(spark)
+    with conf(spark, spark__sql__shuffle__partitions="100"):
+        trips = layers.silver_trips(spark, small_dir).persist()
+        trips.count()
+        assert trips.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
+        trips.unpersist()
