@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -83,3 +84,8 @@ def test_cached_rows_of_a_small_delivery_fill_few_partitions(spark, small_dir):
         trips.count()
         assert trips.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
         trips.unpersist()
+
+
+def test_shuffles_of_trips_start_from_many_partitions(spark, small_dir):
+    plan = plan_of(layers.silver_trips(spark, small_dir))
+    assert re.search(r"hashpartitioning\(trip_id#\d+, 1000\)", plan)
