@@ -89,3 +89,10 @@ def test_cached_rows_of_a_small_delivery_fill_few_partitions(spark, small_dir):
 def test_shuffles_of_trips_start_from_many_partitions(spark, small_dir):
     plan = plan_of(layers.silver_trips(spark, small_dir))
     assert re.search(r"hashpartitioning\(trip_id#\d+, 1000\)", plan)
+
+
+def test_tables_are_written_with_zstd(loaded):
+    import pyarrow.parquet as pq
+
+    file = loaded.read("silver_trips").inputFiles()[0].removeprefix("file://")
+    assert pq.ParquetFile(file).metadata.row_group(0).column(0).compression == "ZSTD"
