@@ -121,3 +121,32 @@ def test_late_delivery_survives_a_stop_before_silver(spark):
     run_deliveries(wh, landed, None)
     assert wh.read("bronze_trips").count() == 2
     assert sorted(r.total_amount for r in wh.read("fact_trips").collect()) == [7.0, 25.0]
+
+
+def test_raw_rows_are_read_once_for_all_deliveries(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def counted(vendor):
+        seen.add(1)
+        return vendor
+
+    rides = [(vendor, *RIDE[1:], 1.0, 20.0, stamp) for vendor, stamp in enumerate((T0, T1, T2))]
+    trips = _rows(spark, rides).withColumn("VendorID", counted.asNondeterministic()("VendorID"))
+    wh = run_deliveries(new_warehouse(spark, "scenario-one-pass"), trips, None)
+    assert wh.read("fact_trips").count() == len(wh.deliveries()) == 3
+    assert seen.value == 3
+
+
+def test_upsert_moves_staged_files_into_the_table(spark):
+    wh = new_warehouse(spark, "scenario-moved")
+    loads.load_bronze_trips(wh, _rows(spark, [(*RIDE, 1.0, 20.0, T1)]))
+    staged = []
+
+    def note(point):
+        if point == "staged":
+            staged.extend(spark.read.parquet(f"{wh.staging}/*/*/data").inputFiles())
+
+    loads.load_silver_trips(wh, halt=note)
+    stored = wh.read("silver_trips").inputFiles()
+    assert [f.rsplit("/", 1)[1] for f in stored] == [f.rsplit("/", 1)[1] for f in staged] != []

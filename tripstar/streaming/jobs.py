@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..operators import silver as silver_ops
 from ..operators.incremental import high_water_mark, mark_literal
 from ..plans import loads
 from ..operators.bronze import delivery_key
@@ -43,7 +42,9 @@ def bronze_ingest(wh: Warehouse, trips: DataFrame, checkpoint: str, available_no
     """
     wh.refresh_reads = True
     def sink(batch: DataFrame, batch_id: int) -> None:
-        loads.put_bronze_trips(wh, batch.where(~delivery_key().isin(list(wh.deliveries()))))
+        new = sorted({key for _, key, _ in deliveries(batch)} - wh.deliveries())
+        loads.prepare_bronze_trips(wh, batch.where(delivery_key().isin(new)))
+        loads.publish_bronze_trips(wh, new)
 
     return _start(trips, sink, checkpoint, f"bronze_ingest_{wh.prefix}", available_now)
 
@@ -59,7 +60,7 @@ def silver_upsert(wh: Warehouse, checkpoint: str, available_now: bool = True) ->
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         recover(wh)
-        upsert(wh, "silver_trips", silver_ops.latest_trips(silver_ops.clean_trips(batch)), "trip_id")
+        loads.put_silver_trips(wh, batch)
 
     return _start(bronze, sink, checkpoint, f"silver_upsert_{wh.prefix}", available_now)
 
@@ -118,7 +119,9 @@ def warehouse_refresh(
                 catch_up(wh, zones, zone_stamps)
             else:
                 recover(wh)
-                load_delivery(wh, batch, delivery, zones, zone_stamps)
+                same_file = F.col("source_file").eqNullSafe(F.lit(delivery[2]))
+                loads.prepare_bronze_trips(wh, batch.where((F.col("delivered_at") == mark_literal(delivery[0])) & same_file))
+                load_delivery(wh, delivery, zones, zone_stamps)
 
     return _start(trips, sink, checkpoint, f"warehouse_refresh_{wh.prefix}", available_now)
 
