@@ -8,6 +8,8 @@ DuckDB SQL over the raw inputs.
 
 from __future__ import annotations
 
+from itertools import groupby
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,23 +26,18 @@ from .layers_sql import (
     TYPED_BRONZE_TRIPS_SQL,
     ZONES_SQL,
 )
-from ..operators.incremental import mark_literal
-from .warehouse import delivery_times, initial_load, new_warehouse, zone_times
-
-
-def _deliveries(rows: DataFrame) -> list[tuple[str, int]]:
-    """(source_file, delivered_at micros) of each delivery, in arrival order."""
-    found = rows.select("source_file", F.unix_micros("delivered_at").alias("t")).distinct().collect()
-    return sorted(((r.source_file, r.t) for r in found), key=lambda x: (x[1], x[0] or ""))
+from .warehouse import deliveries, initial_load, new_warehouse, zone_times
 
 
-def _append_each_delivery(spark: SparkSession, rows: DataFrame, label: str):
+def _append_each_delivery(spark: SparkSession, rows: DataFrame, label: str, after=None):
+    """Load deliveries into bronze by landing time, all written in one pass; runs ``after`` at each time."""
     wh = new_warehouse(spark, label)
-    for source_file, stamp in _deliveries(rows):
-        delivery = rows.where(
-            (F.col("source_file") == source_file) & (F.col("delivered_at") == mark_literal(stamp))
-        )
-        loads.load_bronze_trips(wh, delivery)
+    found = deliveries(rows)
+    loads.prepare_bronze_trips(wh, rows.where(F.col("delivered_at").isNotNull()))
+    for _, landed in groupby(found, key=lambda delivery: delivery[0]):
+        loads.publish_bronze_trips(wh, [key for _, key, _ in landed])
+        if after:
+            after(wh)
     return wh
 
 
@@ -85,11 +82,7 @@ CLEAN_BRONZE_TRIPS_SQL = CLEAN_TRIPS_SQL
 def load_silver_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery: append to bronze, then upsert silver from its mark; returns silver."""
     configure(spark)
-    trips = raw.all_trips(spark, data_dir)
-    wh = new_warehouse(spark, "silver")
-    for stamp in delivery_times(trips):
-        loads.load_bronze_trips(wh, trips.where(F.col("delivered_at") == mark_literal(stamp)))
-        loads.load_silver_trips(wh)
+    wh = _append_each_delivery(spark, raw.all_trips(spark, data_dir), "silver", loads.load_silver_trips)
     return wh.read("silver_trips")
 
 
