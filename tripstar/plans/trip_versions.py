@@ -72,9 +72,9 @@ SELECT b AS pickup_borough, CAST(t AS DATE) AS pickup_date, n AS peak_trips, t A
 
 
 def publish_trip_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the trip mart table from complete silver, and read it back."""
+    """Write the trip mart table from all cleaned trips, and read it back."""
     wh = new_warehouse(spark, "mart")
-    loads.publish_trip_mart(wh, layers.silver_trips(spark, data_dir), layers.silver_zones(spark, data_dir))
+    loads.publish_trip_mart(wh, layers.clean_trips(spark, data_dir), layers.silver_zones(spark, data_dir))
     return loads.read_trip_mart(wh)
 
 
