@@ -7,7 +7,7 @@ import glob
 from pyspark.sql import functions as F
 
 from tripstar.plans import warehouse
-from tripstar.session import conf
+from tripstar.session import conf, configure
 from tripstar.sources import raw
 
 
@@ -40,3 +40,10 @@ def test_every_fact_file_is_sorted_by_location_keys(spark, small_dir):
     for file in files:
         keys = [(r[0] or "", r[1] or "") for r in spark.read.parquet(file).coalesce(1).select("pickup_location_key", "dropoff_location_key").collect()]
         assert keys == sorted(keys)
+
+
+def test_a_task_reads_little_of_large_files(spark, tmp_path):
+    configure(spark)
+    spark.range(3_000_000).select(F.rand(1).alias("fare_amount")).coalesce(1).write.parquet(f"{tmp_path}/trips")
+    with conf(spark, spark__sql__files__minPartitionNum="1"):
+        assert spark.read.parquet(f"{tmp_path}/trips").rdd.getNumPartitions() > 1
