@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, rows_of_duck, rows_of_spark, sf_dir
-from tripstar.plans import warehouse
+from tripstar.operators import silver as silver_ops
+from tripstar.operators.bronze import delivery_key
+from tripstar.plans import loads, warehouse
 from tripstar.plans.warehouse import HaltAt, run_deliveries
 from tripstar.sources import raw
-from tripstar.sources.tables import DuplicateKeyError, LoadInterrupted, append, upsert
+from tripstar.sources.tables import DuplicateKeyError, LoadInterrupted, append, pending_replacements, upsert
 
 # Deliveries up to the July 2024 resend: text files, two zone deliveries with
 # renames, late trips and one file landing twice.
@@ -114,6 +116,24 @@ def test_resume_after_interruptions_equals_build(spark, built):
     assert wh.read("bronze_trips").count() == built.read("bronze_trips").count()
 
 
+def test_silver_computed_ahead_changes_nothing_before_its_load(spark):
+    trips = raw.all_trips(spark, sf_dir("sf0.001"))
+    first, second = [key for _, key, _ in warehouse.deliveries(trips)[:2]]
+    wh = warehouse.new_warehouse(spark, "test-ahead")
+    loads.prepare_bronze_trips(wh, trips.where(delivery_key().isin([first, second])))
+    loads.publish_bronze_trips(wh, [first])
+    loads.load_silver_trips(wh)
+    before = rows_of_spark(wh.read("silver_trips"))
+
+    ahead = loads.compute_silver_ahead(wh, second)
+    assert wh.deliveries() == {first} and pending_replacements(wh) == []
+    assert_same_rows(rows_of_spark(wh.read("silver_trips")), before)
+
+    loads.publish_bronze_trips(wh, [second])
+    loads.load_silver_trips(wh, ahead=ahead)
+    assert_same_rows(rows_of_spark(wh.read("silver_trips")), rows_of_spark(silver_ops.silver_trips(wh.read("bronze_trips"))))
+
+
 def test_upsert_rejects_repeated_keys(spark):
     wh = warehouse.new_warehouse(spark, "test-dup")
     rows = spark.createDataFrame(
