@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from compare import assert_same_rows, duck_for, rows_of_duck, rows_of_spark
 from tripstar.plans import loads, maintenance, warehouse
+from tripstar.schemas import DELIVERY_KEY
 from tripstar.session import conf
 from tripstar.sources import raw
 from tripstar.sources.tables import PendingReplacement, replace_partitions, stage_partitions
@@ -105,3 +106,10 @@ def test_loading_a_folder_needs_the_bronze_table(spark, small_dir):
     spark.sql(f"DROP TABLE {wh.table('bronze_trips')}")
     with pytest.raises(AnalysisException):
         loads.load_trip_files(wh, raw.table_path(small_dir, "trip_records"))
+
+
+def test_versions_of_withdrawn_trips_are_sought_in_their_months(spark):
+    rows = [("a", dt.datetime(2024, 1, 5)), ("b", dt.datetime(2024, 1, 31, 23)), ("b", dt.datetime(2024, 2, 1))]
+    bronze = spark.createDataFrame(rows, f"{DELIVERY_KEY} string, lpep_pickup_datetime timestamp_ntz")
+    found = maintenance.other_versions(bronze, ["a"], ["2024-01-01"])
+    assert [tuple(r) for r in found.collect()] == [rows[1]]
